@@ -22,36 +22,52 @@ from pyspark.sql import functions as F
 SEPARATOR = "\u0002"
 KEYWORD_FIELD = 18
 
-# Characters Java's String.trim removes: everything from U+0000 to U+0020.
-_JAVA_TRIM = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-# A run of separators at the very end of a line (Java split drops them).
-_TRAILING_SEPARATORS = r"\x02+\z"
-_TRAILING_COMMAS = r",+\z"
+# Characters Java's String.trim removes: every code point from U+0000 to U+0020.
+JAVA_BLANKS = "".join(chr(c) for c in range(0x21))
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def kept_fields(value: str | Column) -> Column:
-    """Fields of a line with trailing empty fields dropped (Java split)."""
-    trimmed = F.regexp_replace(_col(value), _TRAILING_SEPARATORS, "")
-    return F.split(trimmed, SEPARATOR, -1)
+def separator_count(value: str | Column) -> Column:
+    """Number of U+0002 separators in a line."""
+    v = _col(value)
+    return F.length(v) - F.length(F.replace(v, F.lit(SEPARATOR), F.lit("")))
 
 
 def field_count(value: str | Column) -> Column:
     """Number of separators plus one, counting trailing empty fields."""
-    return F.size(F.split(_col(value), SEPARATOR, -1))
+    return (separator_count(value) + 1).cast("int")
+
+
+def _from_field(value: str | Column, index: int) -> Column:
+    """Field ``index`` and everything after it (the line needs ``index`` separators)."""
+    v = _col(value)
+    count = -(separator_count(v) - (index - 1))
+    return F.call_function("substring_index", v, F.lit(SEPARATOR), count)
+
+
+def kept_fields(value: str | Column) -> Column:
+    """Fields of a line with trailing empty fields dropped (Java split)."""
+    return F.split(F.rtrim(_col(value), F.lit(SEPARATOR)), SEPARATOR, -1)
 
 
 def is_valid_line(value: str | Column, index: int = KEYWORD_FIELD) -> Column:
-    """True when the line still has field ``index`` after dropping trailing empties."""
-    return F.size(kept_fields(value)) > index
+    """True when the line still has field ``index`` after dropping trailing empties.
+
+    That is: at least ``index`` separators, and something other than
+    separators from field ``index`` on.
+    """
+    v = _col(value)
+    rest = _from_field(v, index)
+    return (separator_count(v) >= index) & (F.length(F.replace(rest, F.lit(SEPARATOR), F.lit(""))) > 0)
 
 
 def keyword_field(value: str | Column, index: int = KEYWORD_FIELD) -> Column:
     """Field ``index`` of a valid line, untrimmed; null for a malformed line."""
-    return F.get(kept_fields(value), index)
+    v = _col(value)
+    return F.when(is_valid_line(v, index), F.substring_index(_from_field(v, index), SEPARATOR, 1))
 
 
 def malformed_reason(value: str | Column, index: int = KEYWORD_FIELD) -> Column:
@@ -70,7 +86,7 @@ def malformed_reason(value: str | Column, index: int = KEYWORD_FIELD) -> Column:
 
 def java_trim(text: str | Column) -> Column:
     """Remove characters up to U+0020 at both ends, as Java's ``String.trim``."""
-    return F.regexp_replace(_col(text), _JAVA_TRIM, "")
+    return F.btrim(_col(text), F.lit(JAVA_BLANKS))
 
 
 def java_split_commas(text: str | Column) -> Column:
@@ -80,14 +96,12 @@ def java_split_commas(text: str | Column) -> Column:
     ``["a", "", "b"]``.  Null stays null.
     """
     t = _col(text)
-    stripped = F.regexp_replace(t, _TRAILING_COMMAS, "")
+    stripped = F.rtrim(t, F.lit(","))
     return (
         F.when(t == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ",", -1))
     )
-
-
 def model_tokens(field: str | Column) -> Column:
     """Tokens the topic model sees: the field trimmed as a whole, then split."""
     return java_split_commas(java_trim(field))

@@ -14,9 +14,22 @@ def tokenised(lines: DataFrame, kind: str = "raw") -> DataFrame:
     return with_raw_tokens(v) if kind == "raw" else with_model_tokens(v)
 
 
+def explode_keywords(df: DataFrame, keep: tuple[str, ...] = (), col: str = "keywords") -> DataFrame:
+    """One row per element of ``col``.
+
+    ``explode_outer`` plus a null filter keeps Spark from adding a
+    ``size(keywords) > 0`` filter before the generator, which would compute
+    the token list a second time.
+    """
+    return (
+        df.select(*keep, F.explode_outer(col).alias("keyword"))
+        .filter(F.col("keyword").isNotNull())
+    )
+
+
 def occurrences(lines: DataFrame, kind: str = "raw", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token occurrence of every valid line: ``keyword`` plus ``keep``."""
-    return tokenised(lines, kind).select(*keep, F.explode("keywords").alias("keyword"))
+    return explode_keywords(tokenised(lines, kind), keep)
 
 
 def keyword_counts(occ: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -27,10 +40,8 @@ def keyword_counts(occ: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def keyword_line_frequency(lines: DataFrame, kind: str = "raw") -> DataFrame:
     """Per keyword: rows containing it at least once, and total occurrences."""
     t = tokenised(lines, kind)
-    n = t.select(F.explode("keywords").alias("keyword")).groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    ln = t.select(F.explode(F.array_distinct("keywords")).alias("keyword")).groupBy("keyword").agg(
+    n = explode_keywords(t).groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    ln = explode_keywords(t.select(F.array_distinct("keywords").alias("keywords"))).groupBy("keyword").agg(
         F.count(F.lit(1)).alias("lines")
     )
     return ln.join(n, "keyword")
