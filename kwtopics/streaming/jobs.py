@@ -22,9 +22,12 @@ LOG_SCHEMA = "source_path string, line_no bigint, value string, received_at time
 
 
 def log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet log files landing in ``folder``, a few files per micro-batch."""
+    """Parquet log files landing anywhere below ``folder``, a few files per micro-batch.
+
+    Landing folders are nested (day, hour), so files are looked up recursively.
+    """
     return (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .option("recursiveFileLookup", "true").parquet(folder))
 
 
 def keyword_counts(lines: DataFrame) -> DataFrame:
