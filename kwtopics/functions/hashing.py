@@ -3,8 +3,9 @@
 Saved topic models index their terms by the Java hash of the keyword over its
 UTF-16 code units (``h = 31 * h + unit`` with 32-bit wrap-around), taken
 non-negative modulo the number of features.  Spark's own ``hash`` is Murmur3
-and gives other buckets, so the hash is computed here from the UTF-16BE bytes
-of the keyword with built-in functions only; it stays in the JVM.
+and gives other buckets.  Spark SQL's ``reflect`` calls the JVM's
+``java.util.Objects.hashCode`` on the keyword, which for a string is exactly
+``String.hashCode``; it runs in the JVM next to the rest of the expression.
 """
 
 from __future__ import annotations
@@ -16,18 +17,13 @@ from pyspark.sql import functions as F
 JAVA_STRING_HASHCODE = "java_string_hashcode"
 DEFAULT_NUM_FEATURES = 1 << 20
 
-_WRAP = 1 << 32
-_SIGN = 1 << 31
+
+def java_string_hash(keyword: str | Column) -> Column:
+    """Java ``String.hashCode`` of ``keyword`` as a signed 32-bit integer."""
+    k = F.col(keyword) if isinstance(keyword, str) else keyword
+    return F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), k).cast("int")
 
 
 def java_hash_bucket(keyword: str | Column, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
     """Bucket of ``keyword``: Java ``String.hashCode`` non-negative modulo ``num_features``."""
-    k = F.col(keyword) if isinstance(keyword, str) else keyword
-    units = F.regexp_extract_all(F.hex(F.encode(k, "UTF-16BE")), F.lit("(.{4})"), 1)
-    unsigned = F.aggregate(
-        units,
-        F.lit(0).cast("long"),
-        lambda h, u: (h * 31 + F.conv(u, 16, 10).cast("long")) % F.lit(_WRAP),
-    )
-    signed = F.when(unsigned >= _SIGN, unsigned - _WRAP).otherwise(unsigned)
-    return F.pmod(signed, F.lit(num_features)).cast("int")
+    return F.pmod(java_string_hash(keyword), F.lit(num_features)).cast("int")

@@ -20,8 +20,8 @@ from kwtopics.sources.models import TopicModel
 
 def known_buckets(model: TopicModel) -> np.ndarray:
     """Sorted ids of the buckets with some positive weight."""
-    rows = model.weights.filter(F.exists("weights", lambda x: x > 0)).select("term_id").collect()
-    return np.unique(np.array([r[0] for r in rows], dtype=np.int64))
+    tab = model.weights.filter(F.exists("weights", lambda x: x > 0)).select("term_id").toArrow()
+    return np.unique(tab.column("term_id").to_numpy().astype(np.int64))
 
 
 def modelled_counts(docs: DataFrame, model: TopicModel, doc_col: str = "doc_id",

@@ -43,14 +43,20 @@ def model_bytes(model: TopicModel) -> int:
 
 
 def _local_matrix(model: TopicModel, normalise: bool):
-    """Sorted bucket ids and their weight rows, for shipping to executors."""
-    rows = model.weights.select("term_id", "weights").orderBy("term_id").collect()
-    terms = np.array([r[0] for r in rows], dtype=np.int64)
-    mat = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), model.k)
+    """Sorted bucket ids and their weight rows, for shipping to executors.
+
+    Called only after the size check; the rows travel as Arrow.
+    """
+    tab = model.weights.select("term_id", "weights").toArrow()
+    terms = tab.column("term_id").to_numpy().astype(np.int64)
+    flat = pc.list_flatten(tab.column("weights").combine_chunks()).to_numpy(zero_copy_only=False)
+    mat = np.asarray(flat, dtype=np.float64).reshape(len(terms), model.k)
+    order = np.argsort(terms, kind="stable")
+    terms, mat = terms[order], mat[order]
     if normalise:
-        tot = topic_totals(model)
+        tot = mat.sum(axis=0)
         mat = np.divide(mat, tot, out=np.zeros_like(mat), where=tot > 0)
-    keep = (mat > 0).any(axis=1) if normalise else np.ones(len(rows), dtype=bool)
+    keep = (mat > 0).any(axis=1) if normalise else np.ones(len(terms), dtype=bool)
     return terms[keep], mat[keep]
 
 

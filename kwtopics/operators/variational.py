@@ -55,39 +55,34 @@ def standard_inference(
     n_tok[ids] = _segment_sum(count, starts)
     g = alpha + (n_tok[ids] / k)[:, None] * np.ones((1, k))
     # Work on the records that have pairs; shrink the set as records converge.
-    act_ids = ids.copy()
+    act_pos = np.arange(len(ids))
     act_rows = np.arange(len(doc))
     act_starts = starts.copy()
     act_local = np.repeat(np.arange(len(ids)), np.diff(np.r_[starts, len(doc)]))
     act_g = g
     done_g = np.empty_like(g)
-    pos_of = {int(d): i for i, d in enumerate(ids)}
     for _ in range(max_iter):
         e = np.exp(digamma(act_g) - digamma(act_g.sum(axis=1))[:, None])
-        b = beta[act_rows]
-        phi = b * e[act_local]
+        phi = beta[act_rows] * e[act_local]
         phi /= phi.sum(axis=1, keepdims=True)
         new_g = alpha + _segment_sum(count[act_rows][:, None] * phi, act_starts)
         change = np.abs(new_g - act_g).max(axis=1) / new_g.sum(axis=1)
         act_g = new_g
         conv = change < tol
         if conv.any():
-            for j in np.flatnonzero(conv):
-                done_g[pos_of[int(act_ids[j])]] = act_g[j]
+            done_g[act_pos[conv]] = act_g[conv]
             keep = ~conv
             if not keep.any():
                 break
             lengths = np.diff(np.r_[act_starts, len(act_rows)])
-            row_keep = np.repeat(keep, lengths)
-            act_rows = act_rows[row_keep]
-            act_ids = act_ids[keep]
+            act_rows = act_rows[np.repeat(keep, lengths)]
+            act_pos = act_pos[keep]
             act_g = act_g[keep]
             new_len = lengths[keep]
             act_starts = np.r_[0, np.cumsum(new_len)[:-1]]
             act_local = np.repeat(np.arange(len(new_len)), new_len)
     else:
-        for j in range(len(act_ids)):
-            done_g[pos_of[int(act_ids[j])]] = act_g[j]
+        done_g[act_pos] = act_g
     gamma[ids] = done_g
     topics = gamma / gamma.sum(axis=1, keepdims=True)
     if with_bound:

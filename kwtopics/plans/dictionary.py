@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwtopics.functions.hashing import java_hash_bucket
-from kwtopics.functions.text import arrival_day, is_valid_line, java_trim, keyword_field, model_tokens
+from kwtopics.functions.text import arrival_day, is_valid_line, java_trim, keyword_field, model_tokens, raw_tokens
 from kwtopics.operators import dictionary as D
 from kwtopics.operators.parse import quarantine_lines, valid_lines
 from kwtopics.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -135,11 +135,17 @@ def vocabulary_growth_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row of line, token, keyword and bucket counts for the training logs."""
+    """One row of line, token, keyword and bucket counts for the training logs.
+
+    Three scans: per-line counts, distinct positions (two columns only), and
+    one pass that tags raw and model tokens so both vocabularies share a
+    single distinct shuffle.  Buckets are hashed per distinct model token.
+    """
     lines = training_log(spark, root)
-    per_line = lines.withColumn("_valid", is_valid_line("value"))
-    toks = F.when(F.col("_valid"), F.size(model_tokens(keyword_field("value"))))
-    base = per_line.withColumn("_n", toks).agg(
+    valid = is_valid_line("value")
+    field = keyword_field("value")
+    n_model = F.when(valid, F.size(model_tokens(field)))
+    base = lines.select(valid.alias("_valid"), n_model.alias("_n")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum((~F.col("_valid")).cast("long")).alias("malformed"),
         F.sum(F.col("_valid").cast("long")).alias("valid"),
@@ -147,15 +153,20 @@ def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tokens"),
     )
     positions = lines.select("source_path", "line_no").distinct().agg(F.count(F.lit(1)).alias("positions"))
-    raw = D.occurrences(lines).distinct().agg(F.count(F.lit(1)).alias("raw_keywords"))
-    model = D.occurrences(lines, "model").distinct()
-    model_n = model.agg(
-        F.count(F.lit(1)).alias("model_keywords"),
+    v = valid_lines(lines)
+    tagged = F.concat(
+        F.transform(raw_tokens("field"), lambda t: F.struct(F.lit(0).alias("kind"), t.alias("keyword"))),
+        F.transform(model_tokens("field"), lambda t: F.struct(F.lit(1).alias("kind"), t.alias("keyword"))),
     )
-    buckets = model.select(java_hash_bucket("keyword").alias("b")).distinct().agg(
-        F.count(F.lit(1)).alias("buckets")
+    kinds = v.select(F.explode(tagged).alias("t")).select("t.kind", "t.keyword").distinct()
+    # The bucket is projected before the aggregate (it is computed by a JVM call).
+    bucketed = kinds.select("kind", F.when(F.col("kind") == 1, java_hash_bucket("keyword")).alias("b"))
+    vocab = bucketed.agg(
+        F.sum((F.col("kind") == 0).cast("long")).alias("raw_keywords"),
+        F.sum((F.col("kind") == 1).cast("long")).alias("model_keywords"),
+        F.count_distinct("b").alias("buckets"),
     )
-    out = one_row(base, positions, raw, model_n, buckets)
+    out = one_row(base, positions, vocab)
     return out.select(
         "lines", "positions", "malformed", "valid", "no_token_lines", "tokens",
         "raw_keywords", "model_keywords", "buckets",
