@@ -1,8 +1,8 @@
 """Dense 0-based positions in a global order, without a single-partition window.
 
 The rows are range-partitioned on the order columns (so one huge file or key
-range is split across tasks), sorted within partitions and checkpointed, which
-fixes each row's partition and place.  Row counts per partition (one number
+range is split across tasks), sorted within partitions and written to the checkpoint folder, which
+fixes each row's partition and place (the id encodes both).  Row counts per partition (one number
 per partition) are turned into offsets with a window over those few rows, and
 joined back by broadcast: ``id = offset(partition) + place in partition``.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kwtopics.session import checkpoint_root, shuffle_partitions
+from kwtopics.session import materialize, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -30,10 +30,10 @@ def assign_dense_ids(
     Rows that tie on every order column take adjacent ids in an arbitrary order.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or shuffle_partitions(spark)
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.withColumn("_kw_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Written once: partition and place of every row are fixed from here on.
+    tagged = materialize(ordered.withColumn("_kw_mid", F.monotonically_increasing_id()), "ids")
     part = F.shiftright(F.col("_kw_mid"), _ROW_BITS).cast("int")
     sizes = tagged.groupBy(part.alias("_kw_part")).agg(F.count(F.lit(1)).alias("_kw_rows"))
     offsets = sizes.select(

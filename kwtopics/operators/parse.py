@@ -17,8 +17,24 @@ from kwtopics.functions.text import (
 )
 
 
-def valid_lines(lines: DataFrame, value_col: str = "value", index: int = KEYWORD_FIELD) -> DataFrame:
-    """Keep lines that have a keyword field and add it as ``field`` (untrimmed)."""
+def valid_lines(lines: DataFrame, value_col: str = "value", index: int = KEYWORD_FIELD,
+                on_malformed: str = "drop") -> DataFrame:
+    """Lines that have a keyword field, with it added as ``field`` (untrimmed).
+
+    ``on_malformed="drop"`` skips malformed lines (quarantine them with
+    :func:`quarantine_lines`); ``"error"`` fails the job on the first one, as
+    strict log consumers do.
+    """
+    if on_malformed == "error":
+        reason = malformed_reason(value_col, index)
+        return lines.withColumn(
+            "field",
+            F.when(reason.isNull(), keyword_field(value_col, index)).otherwise(
+                F.raise_error(F.concat(F.lit("malformed log line ("), reason, F.lit(")")))
+            ),
+        )
+    if on_malformed != "drop":
+        raise ValueError(f"on_malformed must be 'drop' or 'error', not {on_malformed!r}")
     return lines.filter(is_valid_line(value_col, index)).withColumn(
         "field", keyword_field(value_col, index)
     )

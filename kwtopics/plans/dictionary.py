@@ -17,7 +17,7 @@ from kwtopics.operators import dictionary as D
 from kwtopics.operators.parse import quarantine_lines, valid_lines
 from kwtopics.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from kwtopics.plans.common import incoming_log, one_row, training_log
-from kwtopics.session import new_run_dir
+from kwtopics.session import materialize, new_run_dir
 from kwtopics.sources.logs import select_glob
 from kwtopics.sources.sinks import write_dictionary
 
@@ -190,7 +190,7 @@ def build_dictionary(spark: SparkSession, root: str, output: str | None = None)
     """
     out = output or new_run_dir(spark, "dictionary")
     lines = training_log(spark, root)
-    counts = D.keyword_counts(D.occurrences(lines)).checkpoint(eager=True)
+    counts = materialize(D.keyword_counts(D.occurrences(lines)), "dictionary")
     write_dictionary(counts, f"{out}/dictionary")
     quarantine_lines(lines).select("source_path", "line_no", "value", "n_fields", "reason").write.parquet(
         f"{out}/quarantine"

@@ -18,7 +18,7 @@ from kwtopics.operators.ids import assign_dense_ids
 from kwtopics.operators.inference import infer_topics as infer
 from kwtopics.operators.parse import quarantine_lines, scoring_lines
 from kwtopics.plans.common import incoming_log, saved_model, training_log
-from kwtopics.session import new_run_dir
+from kwtopics.session import materialize, new_run_dir
 from kwtopics.sources.models import TopicModel
 from kwtopics.sources.sinks import check_no_overlap, write_text_lines
 
@@ -99,7 +99,7 @@ def append_flags_compat(spark: SparkSession, root: str, model_id: int = 2,
     model, s = _scored_incoming(spark, root, model_id, keep=("value",), dense_ids=True)
     flags = E.binarize_topics("topics", model.k)
     out = s.select("doc_id", E.enriched_line("value", flags, compat=True).alias("text"))
-    out = out.checkpoint(eager=True)
+    out = materialize(out, "append-flags-compat")
     write_text_lines(out, "text", output or f"{new_run_dir(spark, 'append-flags-compat')}/lines")
     return out
 
@@ -235,7 +235,7 @@ def enrich_by_day(spark: SparkSession, root: str, model_id: int = 2, output: str
         lines = lines.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
     s = score_lines(lines, model, ["value", "day"])
     flags = E.binarize_topics("topics", model.k)
-    enriched = s.select("day", E.enriched_line("value", flags).alias("line")).checkpoint(eager=True)
+    enriched = materialize(s.select("day", E.enriched_line("value", flags).alias("line")), "enrich-by-day")
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

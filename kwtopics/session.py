@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -13,18 +13,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage cuts, training state and job outputs that need a home live below
-    it, so they survive the loss of any executor.
+    it, so they survive the loss of any executor.  When the session names
+    none, a folder below the SQL warehouse (which tables already require to
+    be shared) is used.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get(_CHECKPOINT_CONF, None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder all executors share"
+        root = spark.conf.get(_CHECKPOINT_CONF, None) or (
+            spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kwtopics_checkpoints"
         )
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -42,3 +41,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing before this
+    point) in one job, and later scans can prune columns and push filters,
+    which an RDD checkpoint cannot.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/kwtopics-tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

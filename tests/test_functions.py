@@ -146,3 +146,17 @@ def test_glob():
     assert not rx.match("bid_data/bid2026-11-04/13/part-00000")
     assert not rx.match("bid_data/bid2026-11-02/13/x/part-00000")
     assert re.match(glob_to_regex("a/{b,c}/*.txt"), "a/c/z.txt")
+
+
+def test_strict_parsing_fails_on_malformed_lines(spark):
+    import pytest
+
+    from kwtopics.operators.parse import valid_lines
+
+    ok = line([f"f{i}" for i in range(18)] + ["a,b"])
+    df = spark.createDataFrame([(ok,)], "value string")
+    assert [r["field"] for r in valid_lines(df, on_malformed="error").collect()] == ["a,b"]
+    bad = spark.createDataFrame([(ok,), ("short",)], "value string")
+    with pytest.raises(Exception):
+        valid_lines(bad, on_malformed="error").collect()
+    assert valid_lines(bad).count() == 1
