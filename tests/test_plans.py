@@ -51,3 +51,17 @@ def test_em_record_sums_need_no_shuffle(spark):
     assert "Exchange hashpartitioning" not in doc_plan and "Bucketed: true" in doc_plan
     term_plan = plan_text(_sums(contrib, "term_id", "t", k))
     assert "partial_sum" in term_plan
+
+
+def executed_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_k_reports_limit_before_the_shuffle(spark, small_dir):
+    from kwtopics.plans import models
+
+    for df in (models.topic_top_keywords(spark, small_dir), models.topic_top_terms(spark, small_dir)):
+        plan = executed_plan(df)
+        assert plan.count("WindowGroupLimit") >= 2  # a partial limit runs in every task
+    assert "TakeOrderedAndProject" in executed_plan(dictionary.top_keywords(spark, small_dir))
