@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from kwtopics.functions.text import SEPARATOR, java_trim
 
-__all__ = ["binarize_topics", "dominant_topic", "enriched_line", "flags_text", "java_trim"]
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -182,7 +182,8 @@ def _infer_by_join(docs, model, doc_col, terms_col, keep, mode, with_bound, sche
         w = w.select("term_id", F.zip_with("weights", scale, lambda a, b: a * b).alias("weights"))
         w = w.filter(F.exists("weights", lambda x: x > 0))
     pairs = (
-        docs.select(doc_col, F.explode(terms_col).alias("term_id"))
+        docs.select(doc_col, F.explode_outer(terms_col).alias("term_id"))
+        .filter(F.col("term_id").isNotNull())
         .groupBy(doc_col, "term_id")
         .agg(F.count(F.lit(1)).cast("double").alias("c"))
     )

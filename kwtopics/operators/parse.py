@@ -72,7 +72,8 @@ def with_term_ids(
 
 def explode_tokens(df: DataFrame, tokens_col: str, keep: list[str], out: str = "keyword") -> DataFrame:
     """One row per token occurrence with its 0-based place ``pos``."""
-    return df.select(*keep, F.posexplode(tokens_col).alias("pos", out))
+    exploded = df.select(*keep, F.posexplode_outer(tokens_col).alias("pos", out))
+    return exploded.filter(F.col("pos").isNotNull())
 
 
 def scoring_lines(

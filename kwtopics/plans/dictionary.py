@@ -158,7 +158,10 @@ def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
         F.transform(raw_tokens("field"), lambda t: F.struct(F.lit(0).alias("kind"), t.alias("keyword"))),
         F.transform(model_tokens("field"), lambda t: F.struct(F.lit(1).alias("kind"), t.alias("keyword"))),
     )
-    kinds = v.select(F.explode(tagged).alias("t")).select("t.kind", "t.keyword").distinct()
+    kinds = (
+        v.select(F.explode_outer(tagged).alias("t")).filter(F.col("t").isNotNull())
+        .select("t.kind", "t.keyword").distinct()
+    )
     # The bucket is projected before the aggregate (it is computed by a JVM call).
     bucketed = kinds.select("kind", F.when(F.col("kind") == 1, java_hash_bucket("keyword")).alias("b"))
     vocab = bucketed.agg(

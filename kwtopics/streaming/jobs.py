@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kwtopics.functions.text import SEPARATOR, event_time
 from kwtopics.operators import encode as E
-from kwtopics.operators.dictionary import tokenised
+from kwtopics.operators.dictionary import explode_keywords, tokenised
 from kwtopics.operators.inference import infer_topics
 from kwtopics.operators.parse import quarantine_lines, scoring_lines
 from kwtopics.sources.models import TopicModel
@@ -32,7 +32,7 @@ def log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> Da
 
 def keyword_counts(lines: DataFrame) -> DataFrame:
     """Running occurrences of every raw keyword."""
-    occ = tokenised(lines, "raw").select(F.explode("keywords").alias("keyword"))
+    occ = explode_keywords(tokenised(lines, "raw"))
     return occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -51,7 +51,7 @@ def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2) ->
     ok = t.filter(F.col("event_time").isNotNull() & F.col("received_at").isNotNull()).filter(
         F.col("received_at") <= limit
     )
-    occ = ok.select(start.alias("window_start"), F.explode("keywords").alias("keyword"))
+    occ = explode_keywords(ok.withColumn("window_start", start), keep=("window_start",))
     wm = f"{1 + allowed_lateness_hours} hours 1 minute"
     return occ.withWatermark("window_start", wm).groupBy("window_start", "keyword").agg(
         F.count(F.lit(1)).alias("n")
@@ -61,7 +61,9 @@ def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2) ->
 def new_keywords(lines: DataFrame) -> DataFrame:
     """First arrival, containing lines and occurrences of every model token."""
     t = tokenised(lines.filter(F.col("received_at").isNotNull()), "model")
-    occ = t.select("received_at", "keywords", F.posexplode("keywords").alias("pos", "keyword"))
+    occ = t.select("received_at", "keywords", F.posexplode_outer("keywords").alias("pos", "keyword")).filter(
+        F.col("pos").isNotNull()
+    )
     first_in_line = (F.array_position("keywords", F.col("keyword")) == F.col("pos") + 1).cast("long")
     return occ.groupBy("keyword").agg(
         F.min("received_at").alias("first_seen"),
@@ -72,7 +74,7 @@ def new_keywords(lines: DataFrame) -> DataFrame:
 
 def vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Running HyperLogLog++ estimate of distinct raw keywords."""
-    occ = tokenised(lines, "raw").select(F.explode("keywords").alias("keyword"))
+    occ = explode_keywords(tokenised(lines, "raw"))
     return occ.groupBy(F.lit(0).alias("_all")).agg(
         F.approx_count_distinct("keyword", rsd).cast("double").alias("estimate")
     )
