@@ -4,9 +4,10 @@ Each record arrives as one row with the buckets of its tokens.  The model's
 topic-term matrix reaches the tasks in one of two ways:
 
 * **broadcast** when its size (rows x K x 8 bytes) is within
-  ``broadcast_limit_bytes``: the sparse matrix is shipped once per executor
-  and every batch looks its buckets up locally, so the records are never
-  shuffled;
+  ``broadcast_limit_bytes`` (64 MiB by default; every Python worker of an
+  executor holds its own copy, so the limit is kept well below a JVM
+  broadcast's): every batch looks its buckets up locally, so the records are
+  never shuffled;
 * **join** beyond that limit: (record, bucket) pairs are shuffled to meet the
   matrix rows, regrouped per record and then solved.
 
@@ -28,7 +29,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from kwtopics.operators.variational import compat_inference, standard_inference
 from kwtopics.sources.models import TopicModel
 
-DEFAULT_BROADCAST_LIMIT = 256 << 20
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 
 def topic_totals(model: TopicModel) -> np.ndarray:

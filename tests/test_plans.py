@@ -6,7 +6,6 @@ import io
 import tempfile
 from contextlib import redirect_stdout
 
-from pyspark.sql import functions as F
 
 from kwtopics.operators.inference import infer_topics
 from kwtopics.operators.lda_em import _State, _doc_ddl, _step, _sums
