@@ -9,7 +9,7 @@ Compatibility scoring reproduces older code (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwtopics.functions.text import arrival_day
@@ -246,3 +246,63 @@ def enrich_by_day(spark: SparkSession, root: str, model_id: int = 2, output: str
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return spark.read.parquet(f"{out}/lines").select("day", "line")
+
+
+def model_agreement(spark: SparkSession, root: str, model_a: int = 2, model_b: int = 3) -> DataFrame:
+    """How the dominant topics of two saved models line up on the new logs.
+
+    One row per pair of topics (zero counts included): ``lines`` whose
+    dominant topic is ``topic_a`` under the first model and ``topic_b`` under
+    the second, and that count's share of ``topic_a``'s lines.  Both models
+    score the records in one pass (the second solve carries the first
+    mixture along), so no join is needed.
+    """
+    a = saved_model(spark, root, model_a)
+    b = saved_model(spark, root, model_b)
+    first = score_lines(incoming_log(spark, root), a, ["value"])
+    docs = scoring_lines(
+        first.select("doc_id", F.col("topics").alias("topics_a"), "value"), ["doc_id", "topics_a"], b.num_features
+    )
+    both = infer(docs, b, keep=["topics_a"])
+    pairs = both.select(
+        E.dominant_topic("topics_a").alias("topic_a"), E.dominant_topic("topics").alias("topic_b")
+    ).groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("lines"))
+    # Every (topic_a, topic_b) pair, K_a x K_b rows, so empty pairs report 0.
+    grid = spark.range(a.k * b.k).select(
+        (F.col("id") / b.k).cast("int").alias("topic_a"), (F.col("id") % b.k).cast("int").alias("topic_b")
+    )
+    full = grid.join(pairs, ["topic_a", "topic_b"], "left").fillna(0, ["lines"])
+    per_a = F.sum("lines").over(Window.partitionBy("topic_a"))
+    return full.select(
+        "topic_a", "topic_b", F.col("lines").cast("bigint"),
+        F.when(per_a > 0, F.col("lines") / per_a).alias("share_of_a"),
+    )
+
+
+def topic_drift_by_day(spark: SparkSession, root: str, model_id: int = 2) -> DataFrame:
+    """Per arrival day of the new logs: how far its mean topic mixture is from training.
+
+    ``drift`` is the total variation distance (half the L1 distance) between
+    the day's mean mixture and the mean mixture of all valid training lines
+    under the same model; ``js`` is their Jensen-Shannon divergence (nats).
+    """
+    model = saved_model(spark, root, model_id)
+    k = model.k
+    base = score_lines(training_log(spark, root), model, []).agg(
+        *[F.avg(F.col("topics")[i]).alias(f"b{i}") for i in range(k)]
+    ).select(F.array(*[F.col(f"b{i}") for i in range(k)]).alias("base"), F.lit(1).alias("_one"))
+    new = score_lines(incoming_log(spark, root), model, ["source_path"])
+    days = new.groupBy(arrival_day("source_path").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.avg(F.col("topics")[i]).alias(f"m{i}") for i in range(k)]
+    ).select("day", "lines", F.array(*[F.col(f"m{i}") for i in range(k)]).alias("mix"), F.lit(1).alias("_one"))
+    j = days.join(F.broadcast(base), "_one")
+    half_l1 = F.aggregate(F.zip_with("mix", "base", lambda p, q: F.abs(p - q)), F.lit(0.0), lambda s, x: s + x) / 2
+
+    def kl_to_mid(x, y):
+        return F.aggregate(
+            F.zip_with(x, y, lambda p, q: F.when(p > 0, p * F.log(2 * p / (p + q))).otherwise(F.lit(0.0))),
+            F.lit(0.0), lambda s, v: s + v,
+        )
+
+    js = (kl_to_mid("mix", "base") + kl_to_mid("base", "mix")) / 2
+    return j.select("day", "lines", half_l1.alias("drift"), js.alias("js"))

@@ -82,3 +82,51 @@ def test_training_invariants(spark, small_dir):
     assert all(abs(sum(m["topics"]) - 1) < 1e-9 for m in mixes)
     enriched = training.train_and_enrich(spark, small_dir).collect()
     assert enriched and all(len(r["flags"].split(",")) == 20 and "1" in r["flags"] for r in enriched)
+
+
+def _py_mixtures(tables, table, model_id):
+    meta, weights = py_model(tables, model_id)
+    out = []
+    for r in py_lines(f"{tables}/{table}.parquet"):
+        f = py_field(r["value"])
+        if f is None:
+            continue
+        mix, _, _ = R.infer([java_hash(t) for t in java_split(f.strip(BLANKS))], weights, meta["alpha"], meta["k"])
+        out.append((r, mix))
+    return out
+
+
+def test_model_agreement_matches_python(spark, small_dir):
+    a = _py_mixtures(small_dir, "bid_log_incoming", 2)
+    b = _py_mixtures(small_dir, "bid_log_incoming", 3)
+    counts = {}
+    for (_, ma), (_, mb) in zip(a, b):
+        ta = min(i for i, x in enumerate(ma) if x >= max(ma) - 1e-9)
+        tb = min(i for i, x in enumerate(mb) if x >= max(mb) - 1e-9)
+        counts[(ta, tb)] = counts.get((ta, tb), 0) + 1
+    got = {(r["topic_a"], r["topic_b"]): r["lines"] for r in scoring.model_agreement(spark, small_dir).collect()}
+    assert len(got) == 3 * 4
+    assert sum(got.values()) == len(a)
+    assert {key: n for key, n in got.items() if n} == counts
+
+
+def test_topic_drift_matches_python(spark, small_dir):
+    import datetime as dt
+    import math
+
+    base = np.mean([m for _, m in _py_mixtures(small_dir, "bid_log", 2)], axis=0)
+    by_day = {}
+    for r, m in _py_mixtures(small_dir, "bid_log_incoming", 2):
+        day = dt.date.fromisoformat(r["source_path"].split("/bid")[1][:10])
+        by_day.setdefault(day, []).append(m)
+    got = {r["day"]: r for r in scoring.topic_drift_by_day(spark, small_dir).collect()}
+    assert set(got) == set(by_day)
+    for day, ms in by_day.items():
+        mix = np.mean(ms, axis=0)
+        mid = (mix + base) / 2
+        js = 0.5 * sum(p * math.log(p / q) for p, q in zip(mix, mid) if p > 0) + 0.5 * sum(
+            p * math.log(p / q) for p, q in zip(base, mid) if p > 0
+        )
+        assert got[day]["lines"] == len(ms)
+        assert got[day]["drift"] == pytest.approx(0.5 * np.abs(mix - base).sum(), abs=1e-9)
+        assert got[day]["js"] == pytest.approx(js, abs=1e-9)
