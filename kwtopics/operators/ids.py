@@ -1,7 +1,8 @@
 """Dense 0-based positions in a global order, without a single-partition window.
 
-The rows are range-partitioned on the order columns (so one huge file or key
-range is split across tasks), sorted within partitions and written to the checkpoint folder, which
+The rows are range-partitioned on the order columns plus a random salt (so
+one huge file, key range or group of identical copies is split across
+tasks), sorted within partitions and written to the checkpoint folder, which
 fixes each row's partition and place (the id encodes both).  Row counts per partition (one number
 per partition) are turned into offsets with a window over those few rows, and
 joined back by broadcast: ``id = offset(partition) + place in partition``.
@@ -19,6 +20,17 @@ from kwtopics.session import materialize, shuffle_partitions
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def range_ordered(df: DataFrame, order_by: Sequence[str], num_partitions: int) -> DataFrame:
+    """Range-partition and sort by ``order_by``, ties broken by a random salt.
+
+    Rows that tie on every order column are interchangeable copies; the salt
+    spreads a huge group of them over many range partitions instead of one.
+    """
+    keys = [*order_by, "_kw_salt"]
+    salted = df.withColumn("_kw_salt", F.rand(seed=17))
+    return salted.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+
+
 def assign_dense_ids(
     df: DataFrame,
     order_by: Sequence[str] = ("source_path", "line_no"),
@@ -43,6 +55,4 @@ def assign_dense_ids(
     place = F.col("_kw_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     # One row per partition: the broadcast side is bounded by the partition count.
     joined = tagged.withColumn("_kw_part", part).join(F.broadcast(offsets), "_kw_part")
-    return joined.select(
-        (F.col("_kw_off") + place).alias(id_col), *df.columns
-    )
+    return joined.select((F.col("_kw_off") + place).alias(id_col), *df.columns)

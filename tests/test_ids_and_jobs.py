@@ -114,3 +114,20 @@ def test_heavy_hitters_and_distinct(spark):
         assert abs(n - exact[w]) <= 0.0005 * total * 2
     est = approx_distinct(occ, "keyword").first()[0]
     assert abs(est - len(exact)) <= 0.05 * len(exact)
+
+
+def test_dense_ids_split_a_hot_group_of_copies(spark):
+    from kwtopics.operators.ids import range_ordered
+
+    # Made-up rows: one position delivered 3000 times among 1000 other lines.
+    rows = [("p/hot", 0, "same")] * 3000 + [(f"p/{i % 7}", i, f"v{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "source_path string, line_no bigint, value string")
+    per_part = (
+        range_ordered(df, ["source_path", "line_no"], 8)
+        .filter("source_path = 'p/hot'").groupBy(F.spark_partition_id()).count().collect()
+    )
+    assert len(per_part) >= 3 and max(r[1] for r in per_part) < 3000
+    got = assign_dense_ids(df, num_partitions=8)
+    assert sorted(r[0] for r in got.select("doc_id").collect()) == list(range(len(rows)))
+    hot = sorted(r[0] for r in got.filter("source_path = 'p/hot'").select("doc_id").collect())
+    assert hot == list(range(hot[0], hot[0] + 3000))
