@@ -36,15 +36,21 @@ def keyword_counts(lines: DataFrame) -> DataFrame:
     return occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
+def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2,
+                          state_hours: int = 48) -> DataFrame:
     """Raw keyword occurrences per event-time hour, dropping lines that arrive too late.
 
     A line counts when it has a parsable event time and a ``received_at`` no
-    later than its hour's end plus the allowed lateness; that rule is a row
-    filter, so replays and batch boundaries cannot change which lines count.
-    The watermark (on the hour itself) only bounds the state: an hour can
-    receive no counted line once arrivals are past its end plus the lateness.
+    later than its hour's end plus the allowed lateness.  That rule is a row
+    filter, so neither batch boundaries nor the order in which landed files
+    are picked up change which lines count.  The watermark only bounds the
+    state: an hour is emitted (once, in append mode) and forgotten when the
+    newest hour seen is ``state_hours`` past it, a horizon far beyond the
+    lateness rule so that out-of-order files or skewed clocks never drop a
+    line the rule keeps.
     """
+    if state_hours <= allowed_lateness_hours + 1:
+        raise ValueError("state_hours must exceed the lateness window")
     t = tokenised(lines, "raw").withColumn("event_time", event_time("value"))
     start = F.date_trunc("hour", "event_time")
     limit = start + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
@@ -52,12 +58,24 @@ def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2) ->
         F.col("received_at") <= limit
     )
     occ = explode_keywords(ok.withColumn("window_start", start), keep=("window_start",))
-    wm = f"{1 + allowed_lateness_hours} hours 1 minute"
-    return occ.withWatermark("window_start", wm).groupBy("window_start", "keyword").agg(
+    return occ.withWatermark("window_start", f"{state_hours} hours").groupBy("window_start", "keyword").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
+def open_hourly_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Hours still held in the state of :func:`hourly_keyword_counts` (not yet emitted).
+
+    Read from the query's state store through Spark's state data source; with
+    the emitted hours this is the full result at the end of the input read so far.
+    """
+    st = spark.read.format("statestore").load(checkpoint)
+    return st.select(
+        F.col("key.window_start").alias("window_start"), F.col("key.keyword").alias("keyword"),
+        F.col("value.count").alias("n"),
+    )
+
+
 def new_keywords(lines: DataFrame) -> DataFrame:
     """First arrival, containing lines and occurrences of every model token."""
     t = tokenised(lines.filter(F.col("received_at").isNotNull()), "model")
@@ -115,7 +133,8 @@ def hourly_flag_rates(lines: DataFrame, model: TopicModel) -> DataFrame:
     s = infer_topics(docs, model, keep=["received_at"])
     f = s.select(F.date_trunc("hour", "received_at").alias("hour"),
                  E.binarize_topics("topics", model.k).alias("f"))
-    g = f.withWatermark("hour", "2 hours").groupBy("hour").agg(
+    # The horizon only bounds state; it is wide enough for files landing out of order.
+    g = f.withWatermark("hour", "48 hours").groupBy("hour").agg(
         F.count(F.lit(1)).alias("lines"),
         *[F.sum(F.col("f")[i]).cast("bigint").alias(f"t{i}") for i in range(model.k)],
     )

@@ -46,9 +46,10 @@ def test_keyword_counts_survive_restart(spark):
 
 def test_first_requests_and_lateness(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    rows = _rows(0, 200)
-    _land(spark, f"{base}/landing", rows[:100], "a")
+    rows = _rows(0, 100, day=8) + _rows(100, 100, day=9)
+    # The later day lands first: results must not depend on the order files arrive in.
     _land(spark, f"{base}/landing", rows[100:], "b")
+    _land(spark, f"{base}/landing", rows[:100], "a")
     lines = J.log_stream(spark, f"{base}/landing")
     J.run_upserts(J.first_requests(lines), f"{base}/dedup", f"{base}/ck1", "t_dd")
     got = {r["request_id"]: r["line_no"] for r in latest_rows(spark, f"{base}/dedup", ["request_id"]).collect()}
@@ -61,8 +62,10 @@ def test_first_requests_and_lateness(spark):
             best[rid] = (key, r[1])
     assert got == {k: v[1] for k, v in best.items()}
 
-    J.run_upserts(J.hourly_keyword_counts(J.log_stream(spark, f"{base}/landing")), f"{base}/hourly", f"{base}/ck2", "t_hr")
-    hourly = {(r[0].replace(tzinfo=None), r[1]): r[2] for r in latest_rows(spark, f"{base}/hourly", ["window_start", "keyword"]).collect()}
+    J.run_files(J.hourly_keyword_counts(J.log_stream(spark, f"{base}/landing")), f"{base}/hourly", f"{base}/ck2", "t_hr")
+    closed = spark.read.schema("window_start timestamp, keyword string, n bigint").parquet(f"{base}/hourly")
+    both = closed.unionByName(J.open_hourly_counts(spark, f"{base}/ck2"))
+    hourly = {(r[0].replace(tzinfo=None), r[1]): r[2] for r in both.collect()}
     want = {}
     for r in valid:
         et = dt.datetime.strptime(r[2].split(SEP)[1], "%Y-%m-%d %H:%M:%S")
