@@ -25,7 +25,8 @@ from kwtopics.session import new_run_dir
 
 
 def numbered_training_log(spark: SparkSession, root: str) -> DataFrame:
-    return assign_dense_ids(training_log(spark, root))
+    """Training rows with their dense position (only the columns used later are kept)."""
+    return assign_dense_ids(training_log(spark, root).select("source_path", "line_no", "value"))
 
 
 def assign_doc_ids(spark: SparkSession, root: str) -> DataFrame:

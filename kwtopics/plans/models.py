@@ -122,7 +122,8 @@ def unmodelled_keywords(spark: SparkSession, root: str, model_id: int = 1) -> Da
 def model_coverage(spark: SparkSession, root: str, model_id: int = 1) -> DataFrame:
     """Per valid new line: tokens, tokens in known buckets, and their share."""
     model = saved_model(spark, root, model_id)
-    lines = scoring_lines(assign_dense_ids(incoming_log(spark, root)), ["doc_id"], model.num_features)
+    numbered = assign_dense_ids(incoming_log(spark, root).select("source_path", "line_no", "value"))
+    lines = scoring_lines(numbered, ["doc_id"], model.num_features)
     c = modelled_counts(lines, model)
     share = F.when(F.col("n_tokens") > 0, F.col("modelled") / F.col("n_tokens"))
     return c.select("doc_id", "n_tokens", "modelled", share.alias("share"))

@@ -30,7 +30,8 @@ def score_lines(lines: DataFrame, model: TopicModel, keep: list[str], dense_ids:
     ``dense_ids`` numbers the rows by ``(source_path, line_no)``; otherwise an
     arbitrary unique id is used (no shuffle).
     """
-    ided = assign_dense_ids(lines) if dense_ids else lines.withColumn(
+    used = list(dict.fromkeys(["source_path", "line_no", "value", *keep]))
+    ided = assign_dense_ids(lines.select(*used)) if dense_ids else lines.withColumn(
         "doc_id", F.monotonically_increasing_id()
     )
     docs = scoring_lines(ided, ["doc_id", *keep], model.num_features)
