@@ -102,7 +102,11 @@ def first_requests(lines: DataFrame) -> DataFrame:
     """First arrival of every request id (field 0) among valid lines.
 
     Arrival order is ``received_at`` (nulls last), then ``source_path`` and
-    ``line_no``; the minimum of that key is kept per id in the state store.
+    ``line_no``; the minimum of that key is kept per id in the state store,
+    which combines map-side first, so a request resent many times costs one
+    state update per task.  The state holds every id seen (that is what lets
+    a restart neither repeat nor lose requests); a deployment that knows how
+    late a resend can come can bound it with a watermark on ``received_at``.
     """
     v = tokenised(lines, "raw").withColumn("request_id", F.get(F.split("value", SEPARATOR, -1), 0))
     key = F.struct(
