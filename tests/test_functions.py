@@ -54,6 +54,7 @@ def line(fields):
 
 
 def test_keyword_field_and_reasons(spark):
+    # Lines made up for the test, several deliberately malformed.
     base = [f"f{i}" for i in range(18)]
     values = [
         line(base + ["a,b"]),               # 19 fields
@@ -126,6 +127,7 @@ def test_dominant_topic_ties_go_low(spark):
 
 
 def test_day_and_event_time(spark):
+    # Made-up lines; the second has a malformed event time.
     value = line(["id", "2026-11-01 05:06:07"] + ["x"] * 17)
     bad = line(["id", "2026-11-01T05:06"] + ["x"] * 17)
     df = spark.createDataFrame(

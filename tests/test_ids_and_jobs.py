@@ -18,6 +18,7 @@ SEP = "\u0002"
 
 
 def test_dense_ids_follow_the_order(spark):
+    # Made-up rows: one file holds most of them, and some rows repeat.
     rnd = random.Random(7)
     rows = []
     for f in range(6):

@@ -14,6 +14,7 @@ SEP = "\u0002"
 
 
 def _rows(start, n, day=8):
+    """Log rows made up for the tests: some short, some late, some without arrival time."""
     out = []
     for i in range(start, start + n):
         kws = ",".join(f"k{(i * j) % 7}" for j in range(1, 1 + i % 4)) if i % 9 else " a, b ,"
