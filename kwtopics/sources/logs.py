@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kwtopics.session import materialize
+
 LOG_COLUMNS = ("source_path", "line_no", "value", "received_at")
 
 
@@ -23,16 +25,37 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw log files (a file, folder or glob on any Hadoop file system).
 
-    ``source_path`` is the file each line came from.  Text files carry no line
-    numbers that survive splitting a file across tasks, so ``line_no`` and
-    ``received_at`` are null here.
+    Gives the table layout: ``source_path`` is the file, ``line_no`` the
+    0-based line within it, and ``received_at`` the file's modification time
+    (when it landed).  Line numbers are exact even when a file is split
+    across tasks: lines are counted per split, the counts of earlier splits
+    of the same file are summed (one row per split, so that table stays
+    small), and each line adds its place within its split.  The lines are
+    written once below the checkpoint folder so those places stay fixed.
     """
-    df = spark.read.option("lineSep", "\n").text(path)
-    return df.select(
+    # Default line ends, as Hadoop text input: LF, CR or CR LF.
+    raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_path"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value"),
-        F.lit(None).cast("timestamp").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("_kw_block"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+        F.monotonically_increasing_id().alias("_kw_mid"),
+    )
+    lines = materialize(raw, "text-lines")
+    splits = lines.groupBy("source_path", "_kw_block").agg(
+        F.count(F.lit(1)).alias("_kw_n"), F.min("_kw_mid").alias("_kw_first")
+    )
+    before = F.sum("_kw_n").over(
+        Window.partitionBy("source_path").orderBy("_kw_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    splits = splits.select("source_path", "_kw_block", "_kw_first", F.coalesce(before, F.lit(0)).alias("_kw_before"))
+    # One row per file split: a size bounded by the number of tasks that read the files.
+    numbered = lines.join(F.broadcast(splits), ["source_path", "_kw_block"])
+    return numbered.select(
+        "source_path",
+        (F.col("_kw_before") + F.col("_kw_mid") - F.col("_kw_first")).alias("line_no"),
+        "value",
+        "received_at",
     )
 
 

@@ -132,3 +132,27 @@ def test_dense_ids_split_a_hot_group_of_copies(spark):
     assert sorted(r[0] for r in got.select("doc_id").collect()) == list(range(len(rows)))
     hot = sorted(r[0] for r in got.filter("source_path = 'p/hot'").select("doc_id").collect())
     assert hot == list(range(hot[0], hot[0] + 3000))
+
+
+def test_raw_text_lines_are_numbered_per_file(spark):
+    from kwtopics.sources.logs import read_log_text
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {}
+    # Made-up landed files; the first is large enough to be split across tasks.
+    for name, n in (("a", 30000), ("b", 5), ("c", 1)):
+        lines = [f"{name}{SEP}{i}{SEP}" + "x" * (i % 50) for i in range(n)]
+        lines[n // 2] = ""  # a blank line keeps its place
+        files[name] = lines
+        with open(f"{base}/part-{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    prev = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_log_text(spark, base).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", prev)
+    got = {(r["source_path"].rsplit("-", 1)[-1], r["line_no"]): r["value"] for r in rows}
+    want = {(name, i): v for name, lines in files.items() for i, v in enumerate(lines)}
+    assert got == want
+    assert all(r["received_at"] is not None for r in rows)
