@@ -195,7 +195,8 @@ def predict_and_enrich_job(
     ``output/quarantine`` (malformed lines with the reason).  Refuses an output
     that overlaps the input or the model.
     """
-    check_no_overlap(output, input_path, model_path)
+    # The files actually read count as inputs too, whatever paths were passed.
+    check_no_overlap(output, input_path, model_path, *input_lines.inputFiles(), *model.weights.inputFiles())
     mode = "compat" if compat else "standard"
     s = score_lines(input_lines, model, ["value"], mode=mode)
     flags = E.binarize_topics("topics", model.k)

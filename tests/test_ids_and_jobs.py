@@ -156,3 +156,17 @@ def test_raw_text_lines_are_numbered_per_file(spark):
     want = {(name, i): v for name, lines in files.items() for i, v in enumerate(lines)}
     assert got == want
     assert all(r["received_at"] is not None for r in rows)
+
+
+def test_jobs_refuse_outputs_over_their_inputs(spark, small_dir):
+    from kwtopics.plans import scoring
+    from kwtopics.plans.common import incoming_log
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    meta, weights = _tables(spark)
+    save_model(model_from_tables(meta, weights, 9), f"{base}/model")
+    model = load_model(spark, f"{base}/model")
+    with pytest.raises(ValueError):
+        scoring.predict_and_enrich_job(spark, incoming_log(spark, small_dir), model, output=f"{base}/model")
+    with pytest.raises(ValueError):
+        scoring.predict_and_enrich_job(spark, incoming_log(spark, small_dir), model, output=small_dir)
