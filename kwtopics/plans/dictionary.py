@@ -184,15 +184,18 @@ def unseen_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dictionary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Count raw keywords of the training logs; see :func:`build_dictionary_from`."""
+    return build_dictionary_from(spark, training_log(spark, root), output or new_run_dir(spark, "dictionary"))
+
+
+def build_dictionary_from(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Count raw keywords, write ``(keyword,n)`` lines and report the totals.
 
-    Writes the dictionary to a new folder (failing if it exists) and the
+    Writes the dictionary to ``out/dictionary`` (failing if it exists) and the
     malformed lines to a quarantine table beside it; returns the counts.  The
     line count, distinct keyword count and quarantine size are written as a
     one-row ``summary`` table.
     """
-    out = output or new_run_dir(spark, "dictionary")
-    lines = training_log(spark, root)
     counts = materialize(D.keyword_counts(D.occurrences(lines)), "dictionary")
     write_dictionary(counts, f"{out}/dictionary")
     quarantine_lines(lines).select("source_path", "line_no", "value", "n_fields", "reason").write.parquet(

@@ -170,3 +170,18 @@ def test_jobs_refuse_outputs_over_their_inputs(spark, small_dir):
         scoring.predict_and_enrich_job(spark, incoming_log(spark, small_dir), model, output=f"{base}/model")
     with pytest.raises(ValueError):
         scoring.predict_and_enrich_job(spark, incoming_log(spark, small_dir), model, output=small_dir)
+
+
+def test_command_line_jobs(spark, small_dir):
+    from kwtopics.__main__ import main
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = f"{small_dir}/bid_log.parquet"
+    assert main(["train", log, f"{base}/train", f"{base}/model", "4", "2", "2.0", "1.1"]) == 0
+    assert main(["predict", f"{small_dir}/bid_log_incoming.parquet", f"{base}/predict", f"{base}/model", "4"]) == 0
+    assert main(["dictionary", log, f"{base}/dict"]) == 0
+    flags = [r[0].rsplit(SEP, 1)[1] for r in spark.read.text(f"{base}/predict/lines").collect()]
+    assert flags and all(len(f.split(",")) == 4 for f in flags)
+    assert spark.read.text(f"{base}/dict/dictionary").count() > 0
+    with pytest.raises(ValueError):
+        main(["predict", f"{small_dir}/bid_log_incoming.parquet", f"{base}/p2", f"{base}/model", "5"])
