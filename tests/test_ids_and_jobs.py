@@ -185,3 +185,26 @@ def test_command_line_jobs(spark, small_dir):
     assert spark.read.text(f"{base}/dict/dictionary").count() > 0
     with pytest.raises(ValueError):
         main(["predict", f"{small_dir}/bid_log_incoming.parquet", f"{base}/p2", f"{base}/model", "5"])
+
+
+def test_enrich_by_day_replaces_only_the_days_run(spark, small_dir):
+    import os
+
+    from kwtopics.plans import scoring
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/by-day"
+    first = sorted(map(tuple, scoring.enrich_by_day(spark, small_dir, output=out).collect()))
+    days = sorted({r[0] for r in first})
+    assert len(days) >= 2
+
+    def files(day):
+        folder = f"{out}/lines/day={day.isoformat()}"
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    before = {d: files(d) for d in days}
+    rerun = days[0]
+    again = scoring.enrich_by_day(spark, small_dir, output=out, days=[rerun.isoformat()])
+    after = {d: files(d) for d in days}
+    assert all(after[d] == before[d] for d in days[1:])  # untouched
+    assert after[rerun] != before[rerun]  # rewritten
+    assert sorted(map(tuple, again.collect())) == first
