@@ -91,3 +91,20 @@ def test_quarantine_stream(spark):
     got = spark.read.parquet(f"{base}/q").select("line_no", "reason").collect()
     assert sorted(r[0] for r in got) == sorted(r[1] for r in rows if len(r[2].split(SEP)) < 19)
     assert {r[1] for r in got} == {"short"}
+
+
+def test_enrichment_stream_is_exactly_once_across_restarts(spark):
+    from tests.test_inference import model
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land, out, ck = f"{base}/landing", f"{base}/lines", f"{base}/ck"
+    first, second = _rows(0, 80), _rows(80, 60, day=9)
+    m = model(spark)
+    _land(spark, land, first, "a")
+    J.run_files(J.enriched(J.log_stream(spark, land), m), out, ck, "t_en1")
+    J.run_files(J.enriched(J.log_stream(spark, land), m), out, ck, "t_en2")  # nothing new: no repeats
+    _land(spark, land, second, "b")
+    J.run_files(J.enriched(J.log_stream(spark, land), m), out, ck, "t_en3")
+    got = sorted((r["source_path"], r["line_no"]) for r in spark.read.parquet(out).collect())
+    valid = [r for r in first + second if len(r[2].rstrip(SEP).split(SEP)) >= 19]
+    assert got == sorted((r[0], r[1]) for r in valid)
