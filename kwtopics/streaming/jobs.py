@@ -1,7 +1,9 @@
 """Streaming versions of the dictionary, scoring and quarantine jobs.
 
 Every aggregation here is order-independent (counts, sums, minimums), so the
-result does not depend on how rows are cut into micro-batches or replayed.
+result does not depend on how rows are cut into micro-batches, in which order
+landed files are picked up, or on replays.  Watermarks only bound state, with
+horizons wide enough never to drop a row the jobs' own rules keep.
 """
 
 from __future__ import annotations
