@@ -108,3 +108,23 @@ def test_enrichment_stream_is_exactly_once_across_restarts(spark):
     got = sorted((r["source_path"], r["line_no"]) for r in spark.read.parquet(out).collect())
     valid = [r for r in first + second if len(r[2].rstrip(SEP).split(SEP)) >= 19]
     assert got == sorted((r[0], r[1]) for r in valid)
+
+
+def test_request_dedup_survives_restart(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land, out, ck = f"{base}/landing", f"{base}/dedup", f"{base}/ck"
+    first, second = _rows(0, 90), _rows(90, 90, day=9)
+    _land(spark, land, first, "a")
+    J.run_upserts(J.first_requests(J.log_stream(spark, land)), out, ck, "t_dr1")
+    _land(spark, land, second, "b")
+    J.run_upserts(J.first_requests(J.log_stream(spark, land)), out, ck, "t_dr2")
+    got = {r["request_id"]: (r["source_path"], r["line_no"]) for r in latest_rows(spark, out, ["request_id"]).collect()}
+    best = {}
+    for r in first + second:
+        if len(r[2].rstrip(SEP).split(SEP)) < 19:
+            continue
+        key = (r[3] is None, r[3] or dt.datetime.min, r[0], r[1])
+        rid = r[2].split(SEP)[0]
+        if rid not in best or key < best[rid][0]:
+            best[rid] = (key, (r[0], r[1]))
+    assert got == {k: v[1] for k, v in best.items()}
