@@ -15,20 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kwtopics.session import materialize, shuffle_partitions
+from kwtopics.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def range_ordered(df: DataFrame, order_by: Sequence[str], num_partitions: int) -> DataFrame:
+def range_ordered(df: DataFrame, order_by: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """Range-partition and sort by ``order_by``, ties broken by a random salt.
 
     Rows that tie on every order column are interchangeable copies; the salt
     spreads a huge group of them over many range partitions instead of one.
+    Without ``num_partitions`` adaptive execution may merge neighbouring
+    ranges of a small input; merged partitions are still contiguous ranges.
     """
     keys = [*order_by, "_kw_salt"]
     salted = df.withColumn("_kw_salt", F.rand(seed=17))
-    return salted.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+    ranged = salted.repartitionByRange(num_partitions, *keys) if num_partitions else salted.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def assign_dense_ids(
@@ -41,9 +44,7 @@ def assign_dense_ids(
 
     Rows that tie on every order column take adjacent ids in an arbitrary order.
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ordered = range_ordered(df, order_by, num_partitions).drop("_kw_salt")
     # Written once: partition and place of every row are fixed from here on.
     tagged = materialize(ordered.withColumn("_kw_mid", F.monotonically_increasing_id()), "ids")
     part = F.shiftright(F.col("_kw_mid"), _ROW_BITS).cast("int")

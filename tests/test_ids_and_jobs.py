@@ -128,7 +128,23 @@ def test_dense_ids_split_a_hot_group_of_copies(spark):
         .filter("source_path = 'p/hot'").groupBy(F.spark_partition_id()).count().collect()
     )
     assert len(per_part) >= 3 and max(r[1] for r in per_part) < 3000
-    got = assign_dense_ids(df, num_partitions=8)
+    # The frame assign_dense_ids writes spreads the copies the same way.
+    from kwtopics.operators import ids as ids_module
+
+    seen = []
+    real = ids_module.materialize
+
+    def capture(frame, name):
+        seen.append(frame)
+        return real(frame, name)
+
+    ids_module.materialize = capture
+    try:
+        got = assign_dense_ids(df, num_partitions=8)
+    finally:
+        ids_module.materialize = real
+    hot_parts = seen[0].filter("source_path = 'p/hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(hot_parts) >= 3 and max(r[1] for r in hot_parts) < 3000
     assert sorted(r[0] for r in got.select("doc_id").collect()) == list(range(len(rows)))
     hot = sorted(r[0] for r in got.filter("source_path = 'p/hot'").select("doc_id").collect())
     assert hot == list(range(hot[0], hot[0] + 3000))
