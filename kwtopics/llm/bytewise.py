@@ -46,6 +46,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = _BATCH_BY
             start = stop
 
 
+def parts(texts: list[str], most: int = 1 << 19) -> Iterator[pa.Array]:
+    """The texts in Arrow arrays of about ``most`` bytes each."""
+    batch = pa.record_batch([pa.array(texts, pa.string())], ["text"])
+    return (part.column(0) for part in slices(iter([batch]), "text", most))
+
+
 def lengths(column: pa.Array) -> np.ndarray:
     """UTF-8 bytes of each text; 0 for null."""
     return np.diff(flat(column)[1])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Documents of each label that a classifier learns from at most.
-SAMPLE_PER_LABEL = 3000
+SAMPLE_PER_LABEL = 2000
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -132,7 +132,11 @@ def train(texts: list[str], quality: np.ndarray, passes: int = 3, steps: int = 1
 
     Without documents of both labels every line counts as good or bad alike.
     """
-    lines = lines_of(pa.array(texts, pa.string()))
+    found = [lines_of(part) for part in bytewise.parts(texts)] or [lines_of(pa.array([], pa.string()))]
+    before = np.cumsum([0, *(x.first[-1] for x in found)])
+    lines = Lines(
+        np.concatenate([x.features for x in found]), np.concatenate([x.length for x in found]),
+        np.concatenate([x.first[:-1] + b for x, b in zip(found, before[:-1], strict=True)] + [before[-1:]]))
     x, first = lines.features.astype(np.float64), lines.first
     document = np.repeat(np.arange(len(texts)), np.diff(first))
     label = quality[document].astype(np.float64)

@@ -212,10 +212,17 @@ def train(
     documents of both labels every text gets the same score.
     """
     rng = np.random.default_rng(seed)
-    words = words_of(pa.array(texts, pa.string()))
-    document = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    # Distinct words of each document, in bounded parts.
+    held, done = [], 0
+    for part in bytewise.parts(texts):
+        words = words_of(part)
+        document = np.repeat(np.arange(len(part)), np.diff(words.first)) + done
+        order = np.lexsort((document, words.hashes))
+        both = np.column_stack([words.hashes, document.astype(np.uint64)])[order]
+        held.append(both[np.append(True, (both[1:] != both[:-1]).any(axis=1))[: len(both)]])
+        done += len(part)
+    pairs = np.concatenate([*held, np.zeros((0, 2), np.uint64)])
     # Documents that hold each word, by label.
-    pairs = np.unique(np.column_stack([words.hashes, document.astype(np.uint64)]), axis=0)
     hashes, index, count = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
     bad = np.bincount(index, toxic[pairs[:, 1].astype(np.int64)], len(hashes))
     odds = np.log((bad + 2) / (toxic.sum() + 4)) - np.log((count - bad + 2) / ((1 - toxic).sum() + 4))
@@ -233,31 +240,48 @@ def train(
         w |= {f"in_{d}": 2 * draw(width, 3 * units), f"letters_{d}": draw(_LETTERS, 3 * units), f"bias_{d}": np.zeros(3 * units, np.float32), f"rec_{d}": draw(units, 3 * units)}
     if not 0 < toxic.mean() < 1:
         return model
-    starts, ends, text = windows_of(words.first)
-    first = np.searchsorted(text, np.arange(len(texts)))
-    running = np.concatenate([np.maximum(tell[model.ids(words.hashes)], 0) ** 2, [0]])
-    score = np.add.reduceat(running, np.column_stack([starts, np.maximum(ends, starts + 1)]).ravel()[: 2 * len(starts)])[::2] * (ends > starts) if len(words.hashes) else np.zeros(len(starts))
     mean, square, count = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
-    for _ in range(passes):
-        order = np.lexsort([-score, text])
-        worst = order[first]
-        others = rng.choice(np.flatnonzero(toxic[text] == 0), min(len(texts), int((toxic[text] == 0).sum())), replace=False)
-        chosen = np.concatenate([worst, others])
+    for turn in range(passes):
+        ids, letters, target = _examples(texts, toxic, model, tell if turn == 0 else None, rng)
         for _ in range(steps):
-            pick = rng.choice(chosen, min(batch, len(chosen)), replace=False)
-            ids, letters = model.windows(words, starts[pick], ends[pick])
-            target = toxic[text[pick]]
-            _, g = loss_and_gradients(w, ids, letters, target, np.full(len(pick), 1 / len(pick)))
+            pick = rng.choice(len(target), min(batch, len(target)), replace=False)
+            _, g = loss_and_gradients(w, ids[:, pick], letters[:, pick], target[pick], np.full(len(pick), 1 / len(pick)))
             count += 1
             for k, v in g.items():  # Adam
                 mean[k] = 0.9 * mean[k] + 0.1 * v
                 square[k] = 0.99 * square[k] + 0.01 * v**2
                 w[k] -= (rate * (mean[k] / (1 - 0.9**count)) / (np.sqrt(square[k] / (1 - 0.99**count)) + 1e-7)).astype(np.float32)
-        score = model.window_scores(words, starts, ends)
-    model.scale = labels.calibrate(model.summary(words), toxic, share)
+    model.scale = labels.calibrate(np.concatenate([model.summary(words_of(part)) for part in bytewise.parts(texts)]), toxic, share)
     return model
 
 
+def _examples(
+    texts: list[str], toxic: np.ndarray, model: ToxicityModel, tell: np.ndarray | None, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word ids, letters and labels of each document's worst window and of one more window of each clean document.
+
+    ``tell`` has the words' class log-odds, which pick the windows until the
+    network can.
+    """
+    found, done = [], 0
+    for part in bytewise.parts(texts):
+        words = words_of(part)
+        starts, ends, text = windows_of(words.first)
+        if tell is None:
+            score = model.window_scores(words, starts, ends)
+        else:
+            running = np.cumsum(np.append(0, np.maximum(tell[model.ids(words.hashes)], 0) ** 2))
+            score = running[ends] - running[starts]
+        first = np.searchsorted(text, np.arange(len(part)))
+        worst = np.lexsort([-score, text])[first]
+        other = (first + rng.random(len(part)) * np.bincount(text, minlength=len(part))).astype(np.int64)
+        pick = np.concatenate([worst, other[toxic[done : done + len(part)] == 0]])
+        found.append((*model.windows(words, starts[pick], ends[pick]), toxic[text[pick] + done]))
+        done += len(part)
+    ids, letters, target = zip(*found, strict=True)
+    return np.concatenate(ids, axis=1), np.concatenate(letters, axis=1), np.concatenate(target)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1); null and empty texts get the score of a window without words."""
     schema = docs.withColumn("toxicity", F.lit(0.0)).schema
