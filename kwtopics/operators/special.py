@@ -6,11 +6,9 @@ with the recurrences psi(x) = psi(x + 1) - 1/x and lnG(x) = lnG(x + 1) - ln x,
 then apply the asymptotic (Stirling) series, accurate to about 1e-12 for
 positive arguments.
 
-The ``compat_*`` variants reproduce a widely copied formulation used by older
-scoring code: the same series, but the log-gamma series variable is computed
-from the argument *before* shifting.  They exist only so that compatibility
-scoring gives the same numbers, quirks included; they return NaN for
-arguments below -6 (digamma) or below 0 (log-gamma).
+Older scoring code takes the log-gamma series at the argument before the
+shift; ``lgamma(x, unshifted=True)`` gives its values.  Outside their domain
+both return NaN.
 """
 
 from __future__ import annotations
@@ -32,37 +30,14 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(y) - 0.5 / y + series - shift
 
 
-def lgamma(x: np.ndarray) -> np.ndarray:
+def lgamma(x: np.ndarray, unshifted: bool = False) -> np.ndarray:
     x = np.asarray(x, dtype=np.float64)
     logprod = np.zeros_like(x)
     y = x.copy()
     for _ in range(6):
         logprod += np.log(y)
         y += 1.0
-    z = 1.0 / (y * y)
+    z = 1.0 / np.square(x if unshifted else y)
     series = (((-z / 1680.0 + 1.0 / 1260.0) * z - 1.0 / 360.0) * z + 1.0 / 12.0) / y
     return (y - 0.5) * np.log(y) - y + _HALF_LOG_2PI + series - logprod
 
-
-def compat_digamma(x: np.ndarray) -> np.ndarray:
-    x = np.asarray(x, dtype=np.float64)
-    with np.errstate(all="ignore"):
-        y = x + 6.0
-        p = 1.0 / (y * y)
-        p = (((p / 240.0 - 1.0 / 252.0) * p + 1.0 / 120.0) * p - 1.0 / 12.0) * p
-        p = p + np.log(y) - 0.5 / y
-        for i in range(1, 7):
-            p = p - 1.0 / (y - i)
-    return p
-
-
-def compat_lgamma(x: np.ndarray) -> np.ndarray:
-    x = np.asarray(x, dtype=np.float64)
-    with np.errstate(all="ignore"):
-        z = 1.0 / (x * x)  # series variable from the unshifted argument
-        y = x + 6.0
-        z = (((-z / 1680.0 + 1.0 / 1260.0) * z - 1.0 / 360.0) * z + 1.0 / 12.0) / y
-        out = (y - 0.5) * np.log(y) - y + _HALF_LOG_2PI + z
-        for i in range(1, 7):
-            out = out - np.log(y - i)
-    return out

@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from kwtopics.operators.special import compat_digamma, compat_lgamma, digamma, lgamma
+from kwtopics.operators.special import digamma, lgamma
+
+_MOST_PASSES = 2000  # beyond it a record counts as not converging
 
 
 def _segment_sum(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -38,7 +40,7 @@ def standard_inference(
     alpha: float,
     k: int,
     tol: float = 1e-10,
-    max_iter: int = 2000,
+    max_iter: int | None = None,
     with_bound: bool = False,
 ):
     """Return (topics (n_docs, K), n_tokens (n_docs,), bound (n_docs,) or None).
@@ -61,7 +63,7 @@ def standard_inference(
     act_local = np.repeat(np.arange(len(ids)), np.diff(np.r_[starts, len(doc)]))
     act_g = g
     done_g = np.empty_like(g)
-    for _ in range(max_iter):
+    for _ in range(max_iter or _MOST_PASSES):
         e = np.exp(digamma(act_g) - digamma(act_g.sum(axis=1))[:, None])
         phi = beta[act_rows] * e[act_local]
         phi /= phi.sum(axis=1, keepdims=True)
@@ -82,6 +84,8 @@ def standard_inference(
             act_starts = np.r_[0, np.cumsum(new_len)[:-1]]
             act_local = np.repeat(np.arange(len(new_len)), new_len)
     else:
+        if max_iter is None:
+            raise RuntimeError(f"no convergence within {_MOST_PASSES} passes; set max_iter to accept the values of a fixed number")
         done_g[act_pos] = act_g
     gamma[ids] = done_g
     topics = gamma / gamma.sum(axis=1, keepdims=True)
@@ -114,7 +118,7 @@ def compat_inference(
     n_docs: int,
     alpha: float,
     k: int,
-    max_passes: int = 100,
+    max_passes: int | None = None,
     tol: float = 1e-6,
     max_cells: int = 4_000_000,
 ):
@@ -162,12 +166,12 @@ def _compat_block(group, starts, lengths, count, weight, t_max, alpha, k, max_pa
     with np.errstate(all="ignore"):
         logw = np.where(w > 0, np.log(np.where(w > 0, w, 1.0)), 0.0)
         gamma = np.full((d, k), 1.0 / k)
-        dig = compat_digamma(gamma)
+        dig = digamma(gamma)
         phi = np.full((d, t_max, k), 1.0 / k)
         old_l = np.zeros(d)
         active = np.ones(d, dtype=bool)
         passes = np.zeros(d, dtype=np.int32)
-        for it in range(1, max_passes + 1):
+        for it in range(1, (max_passes or _MOST_PASSES) + 1):
             passes[active] = it
             for t in range(t_max):
                 m = active & present[:, t]
@@ -179,7 +183,7 @@ def _compat_block(group, starts, lengths, count, weight, t_max, alpha, k, max_pa
                 new_phi = np.exp(lp - lse)
                 gamma[m] = gamma[m] + c[m, t][:, None] * (new_phi - phi[m, t])
                 phi[m, t] = new_phi
-                dig[m] = compat_digamma(gamma[m])
+                dig[m] = digamma(gamma[m])
             lik = _compat_likelihood(gamma, phi, w, logw, c, present, alpha, k)
             if it != 1:
                 conv = (old_l - lik) / old_l
@@ -187,17 +191,20 @@ def _compat_block(group, starts, lengths, count, weight, t_max, alpha, k, max_pa
                 active = active & (conv > tol)
             if not active.any():
                 break
+        else:
+            if max_passes is None:
+                raise RuntimeError(f"no convergence within {_MOST_PASSES} passes; set max_iter to accept the values of a fixed number")
     return gamma, passes
 
 
 def _compat_likelihood(gamma, phi, w, logw, c, present, alpha, k):
-    dig = compat_digamma(gamma)
+    dig = digamma(gamma)
     s = gamma.sum(axis=1)
-    digsum = compat_digamma(s)
+    digsum = digamma(s)
     # The constant term wraps everything in one log-gamma, as the older code does.
-    lik = compat_lgamma(alpha * k - k * compat_lgamma(np.array([alpha]))[0] - compat_lgamma(s))
+    lik = lgamma(alpha * k - k * lgamma(np.array([alpha]), True)[0] - lgamma(s, True), True)
     e = dig - digsum[:, None]
-    lik = lik + ((alpha - 1.0) * e + compat_lgamma(gamma) - (gamma - 1.0) * e).sum(axis=1)
+    lik = lik + ((alpha - 1.0) * e + lgamma(gamma, True) - (gamma - 1.0) * e).sum(axis=1)
     use = (w > 0) & (phi > 0) & present[:, :, None]
     logphi = np.log(np.where(phi > 0, phi, 1.0))
     terms = np.where(use, c[:, :, None] * phi * (e[:, None, :] - logphi + logw), 0.0)

@@ -13,17 +13,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage cuts, training state and job outputs that need a home live below
-    it, so they survive the loss of any executor.  When the session names
-    none, a folder below the SQL warehouse (which tables already require to
-    be shared) is used.
+    it, so they survive the loss of any executor and a new application finds
+    them again.  A local session that names none uses a folder below its SQL
+    warehouse.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_CONF, None)
+    if not root and (own := spark.sparkContext.getCheckpointDir()):
+        root = own.rstrip("/").rpartition("/")[0]  # Spark adds a new subfolder for each application
     if not root:
-        root = spark.conf.get(_CHECKPOINT_CONF, None) or (
-            spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kwtopics_checkpoints"
-        )
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kwtopics_checkpoints"
     return root.rstrip("/")
 
 

@@ -2,23 +2,27 @@
 
 Every aggregation here is order-independent (counts, sums, minimums), so the
 result does not depend on how rows are cut into micro-batches, in which order
-landed files are picked up, or on replays.  Watermarks only bound state, with
-horizons wide enough never to drop a row the jobs' own rules keep.
+landed files are picked up, or on replays.  Hourly counts are taken per
+micro-batch and summed on reading, so they need no watermark that could drop
+late rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kwtopics.functions.text import SEPARATOR, event_time
 from kwtopics.operators import encode as E
 from kwtopics.operators.dictionary import explode_keywords, tokenised
-from kwtopics.operators.inference import infer_topics
+from kwtopics.operators.inference import DEFAULT_BROADCAST_LIMIT, infer_topics, model_bytes
 from kwtopics.operators.parse import quarantine_lines, scoring_lines
+from kwtopics.session import materialize
 from kwtopics.sources.models import TopicModel
-from kwtopics.streaming.sinks import start_files, start_upserts
+from kwtopics.streaming.sinks import start_batches, start_files, start_upserts, summed_rows
 
 LOG_SCHEMA = "source_path string, line_no bigint, value string, received_at timestamp"
 
@@ -38,44 +42,39 @@ def keyword_counts(lines: DataFrame) -> DataFrame:
     return occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2,
-                          state_hours: int = 48) -> DataFrame:
-    """Raw keyword occurrences per event-time hour, dropping lines that arrive too late.
+def utc_hour(time: Column) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
+def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
+    """Raw keyword occurrences per event-time hour in a batch of lines, without lines that arrive too late.
 
     A line counts when it has a parsable event time and a ``received_at`` no
-    later than its hour's end plus the allowed lateness.  That rule is a row
-    filter, so neither batch boundaries nor the order in which landed files
-    are picked up change which lines count.  The watermark only bounds the
-    state: an hour is emitted (once, in append mode) and forgotten when the
-    newest hour seen is ``state_hours`` past it, a horizon far beyond the
-    lateness rule so that out-of-order files or skewed clocks never drop a
-    line the rule keeps.
+    later than its hour's end plus the allowed lateness.  ``newest`` is the
+    latest arrival among the counted lines.
     """
-    if state_hours <= allowed_lateness_hours + 1:
-        raise ValueError("state_hours must exceed the lateness window")
     t = tokenised(lines, "raw").withColumn("event_time", event_time("value"))
-    start = F.date_trunc("hour", "event_time")
+    start = utc_hour(F.col("event_time"))
     limit = start + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
     ok = t.filter(F.col("event_time").isNotNull() & F.col("received_at").isNotNull()).filter(
         F.col("received_at") <= limit
     )
-    occ = explode_keywords(ok.withColumn("window_start", start), keep=("window_start",))
-    return occ.withWatermark("window_start", f"{state_hours} hours").groupBy("window_start", "keyword").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    occ = explode_keywords(ok.withColumn("window_start", start), keep=("window_start", "received_at"))
+    return occ.groupBy("window_start", "keyword").agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("newest"))
 
 
-def open_hourly_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Hours still held in the state of :func:`hourly_keyword_counts` (not yet emitted).
+def hourly_totals(spark: SparkSession, output: str, allowed_lateness_hours: int = 2, closed_only: bool = False) -> DataFrame:
+    """``window_start``, ``keyword``, ``n`` over all batches written so far.
 
-    Read from the query's state store through Spark's state data source; with
-    the emitted hours this is the full result at the end of the input read so far.
+    With ``closed_only``, only hours that can no longer change if lines arrive
+    in order: the newest arrival lies past their end plus the allowed lateness.
     """
-    st = spark.read.format("statestore").load(checkpoint)
-    return st.select(
-        F.col("key.window_start").alias("window_start"), F.col("key.keyword").alias("keyword"),
-        F.col("value.count").alias("n"),
-    )
+    totals = summed_rows(spark, output, ["window_start", "keyword"], ["n"])
+    if closed_only:
+        newest = spark.read.parquet(output).agg(F.max("newest")).first()[0]
+        totals = totals.filter(F.col("window_start") + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS") < F.lit(newest))
+    return totals
 
 
 def new_keywords(lines: DataFrame) -> DataFrame:
@@ -122,29 +121,34 @@ def first_requests(lines: DataFrame) -> DataFrame:
     )
 
 
-def enriched(lines: DataFrame, model: TopicModel) -> DataFrame:
-    """Every valid line with its topic flags appended."""
-    docs = scoring_lines(lines.withColumn("doc_id", F.lit(0).cast("bigint")),
-                         ["doc_id", "source_path", "line_no", "value"], model.num_features)
-    s = infer_topics(docs, model, keep=["source_path", "line_no", "value"])
+def _scored(lines: DataFrame, model: TopicModel, keep: list[str], broadcast_limit_bytes: int) -> DataFrame:
+    """Topic mixtures of a batch of lines, each line under an id of its own."""
+    rows = lines.withColumn("doc_id", F.monotonically_increasing_id())
+    if model_bytes(model) > broadcast_limit_bytes:
+        rows = materialize(rows, "stream-batch")  # the join with the model reads the ids twice
+    docs = scoring_lines(rows, ["doc_id", *keep], model.num_features)
+    return infer_topics(docs, model, keep=keep, broadcast_limit_bytes=broadcast_limit_bytes)
+
+
+def enriched(lines: DataFrame, model: TopicModel, broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Every valid line of a batch with its topic flags appended."""
+    s = _scored(lines, model, ["source_path", "line_no", "value"], broadcast_limit_bytes)
     flags = E.binarize_topics("topics", model.k)
     return s.select("source_path", "line_no", E.enriched_line("value", flags).alias("line"))
 
 
-def hourly_flag_rates(lines: DataFrame, model: TopicModel) -> DataFrame:
-    """Per arrival hour: valid lines and, per topic, lines flagged with it."""
-    arrived = lines.filter(F.col("received_at").isNotNull())
-    docs = scoring_lines(arrived.withColumn("doc_id", F.lit(0).cast("bigint")),
-                         ["doc_id", "received_at"], model.num_features)
-    s = infer_topics(docs, model, keep=["received_at"])
-    f = s.select(F.date_trunc("hour", "received_at").alias("hour"),
-                 E.binarize_topics("topics", model.k).alias("f"))
-    # The horizon only bounds state; it is wide enough for files landing out of order.
-    g = f.withWatermark("hour", "48 hours").groupBy("hour").agg(
-        F.count(F.lit(1)).alias("lines"),
-        *[F.sum(F.col("f")[i]).cast("bigint").alias(f"t{i}") for i in range(model.k)],
-    )
-    return g.select("hour", "lines", F.array(*[F.col(f"t{i}") for i in range(model.k)]).alias("flagged"))
+def hourly_flag_rates(lines: DataFrame, model: TopicModel, broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Per arrival hour of a batch: valid lines and, as ``t0``, ``t1``, ..., lines flagged with each topic."""
+    s = _scored(lines.filter(F.col("received_at").isNotNull()), model, ["received_at"], broadcast_limit_bytes)
+    f = s.select(utc_hour(F.col("received_at")).alias("hour"), E.binarize_topics("topics", model.k).alias("f"))
+    return f.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(F.col("f")[i]).cast("bigint").alias(f"t{i}") for i in range(model.k)])
+
+
+def flag_rate_totals(spark: SparkSession, output: str, k: int) -> DataFrame:
+    """``hour``, ``lines`` and ``flagged`` (counts in topic order) over all batches written so far."""
+    topics = [f"t{i}" for i in range(k)]
+    return summed_rows(spark, output, ["hour"], ["lines", *topics]).select("hour", "lines", F.array(*topics).alias("flagged"))
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
@@ -171,3 +175,11 @@ def run_files(df: DataFrame, output: str, checkpoint: str, name: str, available_
     if available_now:
         q.awaitTermination()
     return q
+
+
+def run_batches(df: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, name: str,
+                available_now: bool = True) -> StreamingQuery:
+    q = start_batches(df, transform, output, checkpoint, name, available_now)
+    if available_now:
+        q.awaitTermination()
+    return q

@@ -63,10 +63,16 @@ def test_first_requests_and_lateness(spark):
             best[rid] = (key, r[1])
     assert got == {k: v[1] for k, v in best.items()}
 
-    J.run_files(J.hourly_keyword_counts(J.log_stream(spark, f"{base}/landing")), f"{base}/hourly", f"{base}/ck2", "t_hr")
-    closed = spark.read.schema("window_start timestamp, keyword string, n bigint").parquet(f"{base}/hourly")
-    both = closed.unionByName(J.open_hourly_counts(spark, f"{base}/ck2"))
-    hourly = {(r[0].replace(tzinfo=None), r[1]): r[2] for r in both.collect()}
+    # A line dated far in the future, made up for the test, must not push out the others.
+    future = SEP.join(["req", "2099-01-01 00:00:00", *["x"] * 16, "later", "v3"])
+    J.run_batches(J.log_stream(spark, f"{base}/landing"), J.hourly_keyword_counts, f"{base}/hourly", f"{base}/ck2", "t_hr")
+    _land(spark, f"{base}/landing", [("p", 0, future, dt.datetime(2026, 11, 10))], "c")
+    _land(spark, f"{base}/landing", rows[:40], "d")
+    J.run_batches(J.log_stream(spark, f"{base}/landing"), J.hourly_keyword_counts, f"{base}/hourly", f"{base}/ck2", "t_hr2")
+    hourly = {(r[0].replace(tzinfo=None), r[1]): r[2] for r in J.hourly_totals(spark, f"{base}/hourly").collect()}
+    assert hourly.pop((dt.datetime(2099, 1, 1), "later")) == 1
+    assert J.hourly_totals(spark, f"{base}/hourly", closed_only=True).filter("keyword = 'later'").isEmpty()
+    valid += [r for r in rows[:40] if len(r[2].split(SEP)) >= 19]
     want = {}
     for r in valid:
         et = dt.datetime.strptime(r[2].split(SEP)[1], "%Y-%m-%d %H:%M:%S")
@@ -101,10 +107,10 @@ def test_enrichment_stream_is_exactly_once_across_restarts(spark):
     first, second = _rows(0, 80), _rows(80, 60, day=9)
     m = model(spark)
     _land(spark, land, first, "a")
-    J.run_files(J.enriched(J.log_stream(spark, land), m), out, ck, "t_en1")
-    J.run_files(J.enriched(J.log_stream(spark, land), m), out, ck, "t_en2")  # nothing new: no repeats
+    J.run_batches(J.log_stream(spark, land), lambda b: J.enriched(b, m), out, ck, "t_en1")
+    J.run_batches(J.log_stream(spark, land), lambda b: J.enriched(b, m), out, ck, "t_en2")  # nothing new: no repeats
     _land(spark, land, second, "b")
-    J.run_files(J.enriched(J.log_stream(spark, land), m), out, ck, "t_en3")
+    J.run_batches(J.log_stream(spark, land), lambda b: J.enriched(b, m), out, ck, "t_en3")
     got = sorted((r["source_path"], r["line_no"]) for r in spark.read.parquet(out).collect())
     valid = [r for r in first + second if len(r[2].rstrip(SEP).split(SEP)) >= 19]
     assert got == sorted((r[0], r[1]) for r in valid)
@@ -128,3 +134,21 @@ def test_request_dedup_survives_restart(spark):
         if rid not in best or key < best[rid][0]:
             best[rid] = (key, (r[0], r[1]))
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_flag_streams_do_not_depend_on_model_size_or_landing_order(spark):
+    from tests.test_inference import model
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    m, rows = model(spark), _rows(0, 80) + _rows(80, 60, day=12)
+    _land(spark, f"{base}/landing", rows[80:], "late")
+    _land(spark, f"{base}/landing", rows[:80], "early")
+    got = []
+    for limit in (0, 1 << 26):
+        lines = J.log_stream(spark, f"{base}/landing")
+        J.run_batches(lines, lambda b, n=limit: J.hourly_flag_rates(b, m, n), f"{base}/r{limit}", f"{base}/cr{limit}", f"t_fr{limit}")
+        J.run_batches(lines, lambda b, n=limit: J.enriched(b, m, n), f"{base}/e{limit}", f"{base}/ce{limit}", f"t_fe{limit}")
+        rates = J.flag_rate_totals(spark, f"{base}/r{limit}", m.k).collect()
+        got.append((sorted(map(str, rates)), sorted(r["line"] for r in spark.read.parquet(f"{base}/e{limit}").collect())))
+        assert sum(r["lines"] for r in rates) == sum(1 for r in rows if r[3] and len(r[2].split(SEP)) >= 19)
+    assert got[0] == got[1]
