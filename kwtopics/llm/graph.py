@@ -33,15 +33,17 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
-def deal_blocks(rows: DataFrame, group: str, member: str, most: int) -> DataFrame:
+def deal_blocks(rows: DataFrame, group: str, member: str, most: int, few_groups: bool = False) -> DataFrame:
     """Copy rows so that every two members of a group meet in one ``deal`` of at most about 2 x ``most`` rows.
 
     A group of more than ``most`` rows is cut into blocks by a hash of
     ``member``, and each pair of blocks is one deal; ``block`` tells them
-    apart.  ``first`` marks the deal that compares a block with itself.
+    apart.  ``first`` marks the deal that compares a block with itself.  With
+    ``few_groups``, the number of groups is bounded and their sizes are sent to
+    every executor instead of shuffling the rows.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / most).cast("int").alias("_blocks")).filter("_blocks > 1")
-    cut = rows.join(sizes, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    cut = rows.join(F.broadcast(sizes) if few_groups else sizes, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     cut = cut.withColumn("block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
     cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     deal = F.xxhash64(group, F.least("block", "_other"), F.greatest("block", "_other"))

@@ -1,8 +1,8 @@
 """Near-duplicate vectors through an index of nearest reference points.
 
-Each vector is described by its nearest pivots in order.  An inverted list
-holds the vectors that share a pair of near pivots, so two vectors meet only
-if at least two of their nearest pivots agree; their cosine is then computed
+Each vector is described by its nearest pivot and those almost as near, in
+order.  An inverted list holds the vectors that share a pivot, so two vectors
+meet only if their descriptions agree in one; their cosine is then computed
 exactly.  Links are counted and merged inside each list and never written out
 as pairs.  Equal vectors are one entry with a count.
 """
@@ -10,7 +10,7 @@ as pairs.  Equal vectors are one entry with a count.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ from kwtopics.llm.graph import components, deal_blocks
 from kwtopics.session import materialize
 
 COSINE = 0.95
-PIVOTS = 512  # reference points at most
-_SAMPLE = 4096  # vectors that the pivots are chosen from
+FEWEST_PIVOTS, MOST_PIVOTS = 512, 16_384  # between them, twice the square root of the number of vectors
+_SAMPLE = 8  # vectors per pivot that the pivots are chosen from
 _APART = 0.7  # largest cosine between two pivots
-NEAREST = 7  # pivots that describe a vector
+NEAREST = 3  # pivots at most that describe a vector
+MARGIN = 0.02  # how much smaller the cosine with a further pivot may be than with the nearest
 _BLOCK = 2000
 _ROWS = 512
+_NONE = np.iinfo(np.int32).max
 
 
 def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,18 +48,21 @@ def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[good], found / np.linalg.norm(found, axis=1)[:, None]
 
 
-def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, count: int = NEAREST) -> np.ndarray:
-    """Numbers of the ``count`` nearest pivots of each vector, nearest first."""
+def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, count: int = NEAREST, margin: float = MARGIN) -> pa.ListArray:
+    """Numbers of each vector's nearest pivot and at most ``count`` - 1 others within ``margin`` of it, nearest first."""
     close = unit @ pivots.T
     count = min(count, len(pivots))
     top = np.argpartition(-close, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(top, np.argsort(-np.take_along_axis(close, top, axis=1), axis=1, kind="stable"), axis=1)
+    top = np.take_along_axis(top, np.argsort(-np.take_along_axis(close, top, axis=1), axis=1, kind="stable"), axis=1)
+    near = np.take_along_axis(close, top, axis=1)
+    near = near >= near[:, :1] - margin
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32), top[near].astype(np.int32))
 
 
-def index_vectors(entries: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Inverted lists: one row per vector and pair of its nearest pivots."""
+def describe_vectors(entries: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """The usable vectors among ``entries`` with ``near``, the pivots whose inverted lists hold them."""
     width = pivots.shape[1]
-    shared = entries.sparkSession.sparkContext.broadcast(pivots)  # at most PIVOTS vectors
+    shared = entries.sparkSession.sparkContext.broadcast(pivots)  # at most MOST_PIVOTS vectors
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,24 +70,17 @@ def index_vectors(entries: DataFrame, pivots: np.ndarray) -> DataFrame:
                 part = batch.slice(at, _ROWS)
                 rows, unit = unit_vectors(part.column("embedding"), width)
                 if len(rows):
-                    near = np.sort(nearest_pivots(unit, shared.value), axis=1)
-                    pairs = list(combinations(range(near.shape[1]), 2)) or [(0, 0)]
-                    lists = np.column_stack([near[:, i] * len(shared.value) + near[:, j] for i, j in pairs])
-                    take = pa.array(np.repeat(rows, len(pairs)))
-                    described = pa.ListArray.from_arrays(np.arange(0, near.size + 1, near.shape[1]).astype(np.int32), near.ravel().astype(np.int32))
-                    yield pa.record_batch(
-                        [part.column("entry").take(take), part.column("copies").take(take), part.column("embedding").take(take),
-                         described.take(pa.array(np.repeat(np.arange(len(rows)), len(pairs)))), pa.array(lists.ravel().astype(np.int64))],
-                        ["entry", "copies", "embedding", "near", "list"])
-
-    kind = entries.schema["embedding"].dataType.simpleString()
-    return entries.select("entry", "copies", "embedding").mapInArrow(
-        run, f"entry bigint, copies bigint, embedding {kind}, near array<int>, list bigint")
-
-
-def link_lists(index: DataFrame, pivots: int, width: int, cosine: float) -> DataFrame:
+                    near = nearest_pivots(unit, shared.value)
+                    yield pa.record_batch([*part.take(pa.array(rows)).columns, near], [*part.schema.names, "near"])
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.schema)
+    return entries.mapInArrow(run, f"{columns}, near array<int>")
+
+
+def link_lists(described: DataFrame, width: int, cosine: float) -> DataFrame:
     """Per entry and list: ``links`` (linked vectors not counted in another list) and ``least``, one entry it is connected to."""
-    dealt = deal_blocks(index, "list", "entry", _BLOCK)
+    index = described.select("entry", "copies", "embedding", "near", F.explode("near").alias("list"))
+    dealt = deal_blocks(index, "list", "entry", _BLOCK, few_groups=True)  # no more lists than pivots
     tasks = max(1, dealt.count() // (4 * _BLOCK))
     dealt = dealt.withColumn("task", F.pmod("deal", F.lit(tasks)))
 
@@ -91,7 +89,10 @@ def link_lists(index: DataFrame, pivots: int, width: int, cosine: float) -> Data
         _, unit = unit_vectors(table.column("embedding").combine_chunks(), width)
         column = lambda name: table.column(name).to_numpy()
         deal, entry, copies, listed, block, first = map(column, ("deal", "entry", "copies", "list", "block", "first"))
-        near = np.stack(table.column("near").to_pandas())
+        lists = table.column("near").combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        near = np.full((len(lists), NEAREST), _NONE)
+        near[np.arange(NEAREST) < sizes[:, None]] = lists.flatten().to_numpy()
         out = []
         order = np.argsort(deal, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(deal[order])) + 1):
@@ -104,11 +105,9 @@ def link_lists(index: DataFrame, pivots: int, width: int, cosine: float) -> Data
                 a += at
                 keep = (a < b) & (first[rows[a]] | (block[rows[a]] != block[rows[b]]))
                 a, b = a[keep], b[keep]
-                # A pair counts in the list of its two lowest common pivots alone.
+                # A pair that shares several pivots counts in the list of the lowest alone.
                 same = (near[rows[a]][:, :, None] == near[rows[b]][:, None, :]).any(axis=2)
-                common = np.where(same, near[rows[a]], np.iinfo(np.int32).max)
-                common.sort(axis=1)
-                own = common[:, 0].astype(np.int64) * pivots + common[:, min(1, common.shape[1] - 1)] == listed[rows[0]]
+                own = np.where(same, near[rows[a]], _NONE).min(axis=1) == listed[rows[0]]
                 links += np.bincount(a[own], copies[rows[b[own]]], len(rows)).astype(np.int64)
                 links += np.bincount(b[own], copies[rows[a[own]]], len(rows)).astype(np.int64)
                 pairs.append((a, b))
@@ -128,7 +127,7 @@ def link_lists(index: DataFrame, pivots: int, width: int, cosine: float) -> Data
 
 
 def sample_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """At most ``count`` unit vectors of the most common width, from a sample of ``_SAMPLE`` chosen by a hash.
+    """At most ``count`` unit vectors of the most common width, from a sample ``_SAMPLE`` times as large chosen by a hash.
 
     Pivots lie apart from each other; several in one dense group would take
     turns as its members' nearest and hide that these are alike.
@@ -137,7 +136,8 @@ def sample_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     if widths is None or not widths["n"]:
         return np.zeros((0, 0))
     usable = vectors.filter(F.size("embedding") == widths["n"]).select("embedding", F.xxhash64("embedding").alias("h"))
-    rows = usable.groupBy("h").agg(F.first("embedding").alias("embedding")).orderBy("h").limit(_SAMPLE).select("embedding")
+    sample = F.broadcast(usable.select("h").distinct().orderBy("h").limit(_SAMPLE * count))
+    rows = usable.join(sample, "h", "left_semi").groupBy("h").agg(F.first("embedding").alias("embedding")).orderBy("h").select("embedding")
     _, unit = unit_vectors(rows.toArrow().column("embedding").combine_chunks(), widths["n"])
     free, chosen = np.ones(len(unit), bool), []
     while free.any() and len(chosen) < count:
@@ -147,23 +147,22 @@ def sample_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     return unit[chosen]
 
 
-def find_near_vectors(vectors: DataFrame, cosine: float = COSINE, pivots: int = PIVOTS) -> DataFrame:
+def find_near_vectors(vectors: DataFrame, cosine: float = COSINE, pivots: int | None = None) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Two rows link when their cosine is at least ``cosine`` and the index finds
     them.  Rows that are not usable as vectors link with nothing.
     """
-    points = sample_pivots(vectors, pivots)
+    points = sample_pivots(vectors, pivots or min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * isqrt(vectors.count()))))
     keyed = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("entry"))
     if not len(points):
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     entries = keyed.groupBy("entry").agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"))
-    index = materialize(index_vectors(entries, points), "vector-lists")
-    usable = index.select("entry").distinct()
-    found = materialize(link_lists(index, len(points), points.shape[1], cosine), "vector-links")
+    described = materialize(describe_vectors(entries, points), "vectors")
+    found = materialize(link_lists(described, points.shape[1], cosine), "vector-links")
     links = found.groupBy("entry").agg(F.sum("links").alias("links"))
     group = components(found.select(F.col("entry").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "entry")
-    known = entries.select("entry", "copies", "vec_id").join(usable, "entry").join(links, "entry", "left").join(group, "entry", "left")
+    known = described.select("entry", "copies", "vec_id").join(links, "entry", "left").join(group, "entry", "left")
     known = known.withColumn("component", F.coalesce("component", "entry"))
     least = known.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     known = known.join(least, "component").select("entry", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
