@@ -38,13 +38,14 @@ def keyword_counts(occ: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def keyword_line_frequency(lines: DataFrame, kind: str = "raw") -> DataFrame:
-    """Per keyword: rows containing it at least once, and total occurrences."""
-    t = tokenised(lines, kind)
-    n = explode_keywords(t).groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
-    ln = explode_keywords(t.select(F.array_distinct("keywords").alias("keywords"))).groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    return ln.join(n, "keyword")
+    """Per keyword: rows containing it at least once, and total occurrences.
+
+    One pass: each line lists its tokens, and its distinct tokens once more.
+    """
+    tag = lambda tokens, once: F.transform(tokens, lambda t: F.struct(t.alias("keyword"), F.lit(once).alias("once")))
+    both = F.concat(tag("keywords", False), tag(F.array_distinct("keywords"), True))
+    rows = explode_keywords(tokenised(lines, kind).select(both.alias("both")), col="both").select("keyword.*")
+    return rows.groupBy("keyword").agg(F.count_if("once").alias("lines"), F.count_if(~F.col("once")).alias("n"))
 
 
 def top_keywords(counts: DataFrame, limit: int = 100) -> DataFrame:

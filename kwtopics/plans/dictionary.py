@@ -108,16 +108,22 @@ def hash_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Line texts occurring in two or more rows, with their positions and files."""
-    lines = training_log(spark, root)
-    per_pos = lines.groupBy("value", "source_path", "line_no").agg(F.count(F.lit(1)).alias("c"))
-    per_file = per_pos.groupBy("value", "source_path").agg(
+    """Line texts occurring in two or more rows, with their positions and files.
+
+    Rows are counted by a digest of the text; only repeated texts are fetched.
+    """
+    digest = F.coalesce(F.sha2("value", 256), F.lit(""))  # a null text has copies too
+    lines = training_log(spark, root).withColumn("digest", digest)
+    per_pos = lines.groupBy("digest", "source_path", "line_no").agg(F.count(F.lit(1)).alias("c"))
+    per_file = per_pos.groupBy("digest", "source_path").agg(
         F.sum("c").alias("c"), F.count(F.lit(1)).alias("p")
     )
-    out = per_file.groupBy("value").agg(
+    repeated = per_file.groupBy("digest").agg(
         F.sum("c").alias("n"), F.sum("p").alias("n_positions"), F.count(F.lit(1)).alias("n_files")
-    )
-    return out.filter(F.col("n") >= 2)
+    ).filter(F.col("n") >= 2)
+    texts = lines.select("digest", "value").join(repeated.select("digest"), "digest", "left_semi")
+    texts = texts.groupBy("digest").agg(F.first("value").alias("value"))
+    return texts.join(repeated, "digest").select("value", "n", "n_positions", "n_files")
 
 
 def vocabulary_growth_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -222,13 +222,24 @@ def predict_and_enrich_compat(spark: SparkSession, root: str, model_id: int = 1,
     return predict_and_enrich(spark, root, model_id, k, compat=True)
 
 
+def _days(rows: DataFrame) -> set:
+    return {r["day"] for r in rows.select("day").filter("day is not null").distinct().collect()}  # calendar days
+
+
+def _replace_days(rows: DataFrame, days: set, path: str) -> None:
+    """Write ``rows`` by day; a day of ``days`` without rows gets an empty folder in place of its earlier one."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    for day in sorted(days - _days(rows)):
+        rows.filter("false").drop("day").coalesce(1).write.mode("overwrite").parquet(f"{path}/day={day.isoformat()}")
+
+
 def enrich_by_day(spark: SparkSession, root: str, model_id: int = 2, output: str | None = None,
                   days: list[str] | None = None) -> DataFrame:
     """Score new lines per arrival day and write one folder per day.
 
-    Only the day folders present in this run are replaced (dynamic partition
-    overwrite), so rerunning a day leaves the others unchanged.  Malformed
-    lines go to a quarantine table partitioned the same way.
+    Only the folders of the days in this run are replaced, so rerunning a day
+    leaves the others unchanged.  Malformed lines go to a quarantine table
+    partitioned the same way.
     """
     model = saved_model(spark, root, model_id)
     out = output or new_run_dir(spark, "enrich-by-day")
@@ -238,15 +249,10 @@ def enrich_by_day(spark: SparkSession, root: str, model_id: int = 2, output: str
     s = score_lines(lines, model, ["value", "day"])
     flags = E.binarize_topics("topics", model.k)
     enriched = materialize(s.select("day", E.enriched_line("value", flags).alias("line")), "enrich-by-day")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        enriched.write.mode("overwrite").partitionBy("day").parquet(f"{out}/lines")
-        quarantine_lines(lines).select("day", "source_path", "line_no", "value", "n_fields", "reason").write.mode(
-            "overwrite"
-        ).partitionBy("day").parquet(f"{out}/quarantine")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    malformed = quarantine_lines(lines).select("day", "source_path", "line_no", "value", "n_fields", "reason")
+    run_days = _days(lines)
+    _replace_days(enriched, run_days, f"{out}/lines")
+    _replace_days(materialize(malformed, "quarantine-by-day"), run_days, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/lines").select("day", "line")
 
 

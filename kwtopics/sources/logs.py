@@ -104,5 +104,10 @@ def glob_to_regex(glob: str) -> str:
 
 
 def select_glob(lines: DataFrame, glob: str, path_col: str = "source_path") -> DataFrame:
-    """Keep the lines whose file path matches ``glob`` (whole-path match)."""
-    return lines.filter(F.col(path_col).rlike(glob_to_regex(glob)))
+    """Keep the lines whose file path matches ``glob`` (whole-path match).
+
+    The text before the first wildcard is a filter of its own, which prunes the scan.
+    """
+    literal = re.match(r"[^*?\[{\\]*", glob)[0]
+    path = F.col(path_col)
+    return lines.filter(path.startswith(literal) & path.rlike(glob_to_regex(glob)))

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kwtopics.operators.ids import assign_dense_ids
+from kwtopics.operators.parse import valid_lines
 from kwtopics.operators.sketches import approx_distinct, heavy_hitters
 from kwtopics.sources.models import load_model, model_from_tables, save_model, validate_models
 from kwtopics.sources.sinks import check_no_overlap, write_dictionary, write_text_lines
@@ -224,3 +225,20 @@ def test_enrich_by_day_replaces_only_the_days_run(spark, small_dir):
     assert all(after[d] == before[d] for d in days[1:])  # untouched
     assert after[rerun] != before[rerun]  # rewritten
     assert sorted(map(tuple, again.collect())) == first
+
+
+def test_rerun_day_without_malformed_lines_empties_its_quarantine(spark, small_dir):
+    from kwtopics.plans import scoring
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, tables = f"{base}/by-day", f"{base}/tables"
+    scoring.enrich_by_day(spark, small_dir, output=out)
+    day = spark.read.parquet(f"{out}/quarantine").select("day").first()["day"]
+    others = spark.read.parquet(f"{out}/quarantine").filter(F.col("day") != day).count()
+    for name in ("topic_model", "topic_weights"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    valid_lines(spark.read.parquet(f"{small_dir}/bid_log_incoming.parquet")).drop("field").write.parquet(
+        f"{tables}/bid_log_incoming.parquet")
+    scoring.enrich_by_day(spark, tables, output=out, days=[day.isoformat()])
+    left = spark.read.parquet(f"{out}/quarantine")
+    assert left.filter(F.col("day") == day).isEmpty() and left.count() == others

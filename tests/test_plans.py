@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 
 from kwtopics.operators.inference import infer_topics
 from kwtopics.operators.lda_em import _State, _doc_ddl, _step, _sums
+from kwtopics.operators.tf import hashed_tf
 from kwtopics.plans import dictionary
 from tests.test_inference import docs_frame, model
 
@@ -64,3 +65,19 @@ def test_top_k_reports_limit_before_the_shuffle(spark, small_dir):
         plan = executed_plan(df)
         assert plan.count("WindowGroupLimit") >= 2  # a partial limit runs in every task
     assert "TakeOrderedAndProject" in executed_plan(dictionary.top_keywords(spark, small_dir))
+
+
+def test_line_frequency_scans_the_log_once(spark, small_dir):
+    text = plan_text(dictionary.keyword_line_frequency(spark, small_dir))
+    assert text.count("ReadSchema") == 1
+
+
+def test_term_frequencies_need_no_shuffle(spark):
+    docs = spark.createDataFrame([(1, [3, 5, 3]), (2, [])], "doc_id long, term_ids array<int>")
+    out = hashed_tf(docs)
+    assert "Exchange" not in plan_text(out)
+    assert sorted(map(tuple, out.collect())) == [(1, 3, 2.0), (1, 5, 1.0)]
+
+
+def test_glob_prefix_reaches_the_scan(spark, small_dir):
+    assert "StringStartsWith(source_path,bid_data/bid2026-11-0)" in plan_text(dictionary.read_log_lines(spark, small_dir))
