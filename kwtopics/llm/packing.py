@@ -10,6 +10,7 @@ group is large enough that its last, partly filled sequences hardly count.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -25,14 +26,15 @@ from kwtopics.session import materialize
 LENGTH = 4096
 END = 1  # closes every document
 PIECES_PER_GROUP = 16_000
-_MOST_CACHED = 400_000
+_MOST_CACHED = 800_000
 
 
 class Encoder:
     """Token ids of texts as little-endian bytes, remembering each word's ids.
 
-    The tokenizer must treat white space as a break that leaves no token, so a
-    text's ids are those of its space-separated words in turn.
+    The tokenizer must drop white space, ignore case and never join a letter
+    with the punctuation after it, so a text's ids are those of its words in
+    turn, and a word's are those of its letters and of what follows them.
     """
 
     def __init__(self, definition: str):
@@ -40,17 +42,52 @@ class Encoder:
         self.tokenizer = None
         self.words: dict[str, bytes] = {}
 
+    def _load(self) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(self.definition)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _add(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.words[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _add_plain(self, words: list[str]) -> None:
+        """Add words of letters alone: encoded as one text, which is faster, and cut where a token ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):  # a letter whose lower case or normal form is no single letter
+            return self._add(words)
+        joined = ids.tobytes()
+        self.words.update(zip(words, (joined[i:j] for i, j in zip([0, *ends], ends)), strict=False))
+
+    def _learn(self, words: set[str]) -> None:
+        start, other = {}, set()  # the letters that a word starts with; words and ends of words that hold more
+        for word in words:
+            letters = word.rstrip(string.punctuation)
+            if letters.isalpha():
+                start[word] = letters.lower() if letters.isascii() else letters
+                other.add(word[len(letters) :])
+            else:
+                other.add(word)
+        self._add(list(other - self.words.keys()))
+        plain = list(set(start.values()) - self.words.keys())
+        for at in range(0, len(plain), 1000):
+            self._add_plain(plain[at : at + 1000])
+        for word, letters in start.items():
+            if word != letters:
+                self.words[word] = self.words[letters] + self.words[word[len(letters) :]]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.definition)
+            self._load()
         if len(self.words) > _MOST_CACHED:
             self.words.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self.words.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(set().union(*split) - self.words.keys())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
