@@ -6,7 +6,8 @@
 
 INPUT is a Parquet log table (``source_path, line_no, value, received_at``)
 or raw log files (a file, folder or glob); ``--text`` selects the latter.
-Add ``--compat`` to train or predict for the older output format.
+Add ``--compat`` to train or predict for the older output format, and
+``--strict`` to stop on malformed lines before any output is touched.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         q.add_argument("--text", action="store_true", help="INPUT is raw log files, not a Parquet table")
     for q in (t, p):
         q.add_argument("--compat", action="store_true", help="older output format")
+        q.add_argument("--strict", action="store_true", help="stop on malformed lines before writing anything")
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"kwtopics-{args.job}").getOrCreate()
@@ -56,11 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "train":
         train_and_enrich_job(spark, lines, args.output, args.model, k=args.k, max_iter=args.max_iter,
                              alpha=args.alpha, beta=args.beta, seed=args.seed, input_path=args.input,
-                             compat=args.compat)
+                             compat=args.compat, strict=args.strict)
     elif args.job == "predict":
         model = load_model(spark, args.model, k=args.k)
         predict_and_enrich_job(spark, lines, model, args.output, input_path=args.input,
-                               model_path=args.model, compat=args.compat)
+                               model_path=args.model, compat=args.compat, strict=args.strict)
     else:
         build_dictionary_from(spark, lines, args.output)
     return 0

@@ -50,6 +50,32 @@ def quarantine_lines(lines: DataFrame, value_col: str = "value", index: int = KE
     )
 
 
+def check_files(lines: DataFrame, value_col: str = "value", index: int = KEYWORD_FIELD) -> DataFrame:
+    """One row per landed file: its rows, repeated and missing line numbers, and malformed rows.
+
+    A file is ``accepted`` when none of its rows is malformed.  Rows are first
+    counted per line number, so a file of any size is spread over many tasks.
+    """
+    bad = F.when(is_valid_line(value_col, index), 0).otherwise(1)
+    per_line = lines.select("source_path", "line_no", bad.alias("bad")).groupBy("source_path", "line_no").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("bad").alias("bad"))
+    files = per_line.groupBy("source_path").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("lines"), F.max("line_no").alias("last"),
+        F.sum("bad").alias("malformed"), F.min(F.when(F.col("bad") > 0, F.col("line_no"))).alias("first_malformed"))
+    return files.select(
+        "source_path", "rows", "lines", (F.col("rows") - F.col("lines")).alias("repeated"),
+        (F.col("last") + 1 - F.col("lines")).alias("missing"), "malformed", "first_malformed",
+        (F.col("malformed") == 0).alias("accepted"),
+    )
+
+
+def require_accepted(lines: DataFrame) -> None:
+    """Raise an error that names a file and its first malformed line, if there is any."""
+    bad = check_files(lines).filter(~F.col("accepted")).orderBy("source_path").first()
+    if bad:
+        raise ValueError(f"{bad['source_path']}: line {bad['first_malformed']} is malformed")
+
+
 def with_model_tokens(df: DataFrame, field_col: str = "field", out: str = "keywords") -> DataFrame:
     """Add the model's tokens: field trimmed as a whole, split on commas."""
     return df.withColumn(out, model_tokens(field_col))

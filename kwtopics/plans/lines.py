@@ -13,6 +13,7 @@ from kwtopics.functions.text import event_time, kept_fields
 from kwtopics.operators import tf as TF
 from kwtopics.operators.ids import assign_dense_ids
 from kwtopics.operators.parse import (
+    check_files,
     explode_tokens,
     quarantine_lines,
     valid_lines,
@@ -20,7 +21,7 @@ from kwtopics.operators.parse import (
     with_raw_tokens,
     with_term_ids,
 )
-from kwtopics.plans.common import training_log
+from kwtopics.plans.common import incoming_log, training_log
 from kwtopics.session import new_run_dir
 
 
@@ -29,6 +30,12 @@ def numbered_training_log(spark: SparkSession, root: str) -> DataFrame:
     return assign_dense_ids(training_log(spark, root).select("source_path", "line_no", "value"))
 
 
+def check_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Condition of every landed file of training and new logs, before they are used."""
+    columns = ["source_path", "line_no", "value"]
+    return check_files(training_log(spark, root).select(columns).unionByName(incoming_log(spark, root).select(columns)))
+
+
 def assign_doc_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the training logs with its dense position."""
     return numbered_training_log(spark, root).select("doc_id", "source_path", "line_no", "value")

@@ -16,7 +16,7 @@ from kwtopics.functions.text import arrival_day
 from kwtopics.operators import encode as E
 from kwtopics.operators.ids import assign_dense_ids
 from kwtopics.operators.inference import infer_topics as infer
-from kwtopics.operators.parse import quarantine_lines, scoring_lines
+from kwtopics.operators.parse import quarantine_lines, require_accepted, scoring_lines
 from kwtopics.plans.common import incoming_log, saved_model, training_log
 from kwtopics.session import materialize, new_run_dir
 from kwtopics.sources.models import TopicModel
@@ -188,15 +188,19 @@ def predict_and_enrich_job(
     input_path: str | None = None,
     model_path: str | None = None,
     compat: bool = False,
+    strict: bool = False,
 ) -> None:
     """Score new lines and write them with their flags as text.
 
     Writes ``output/lines`` (replaced only after the input has been read) and
     ``output/quarantine`` (malformed lines with the reason).  Refuses an output
     that overlaps the input or the model.
+    With ``strict`` a malformed line stops the job before anything is written.
     """
     # The files actually read count as inputs too, whatever paths were passed.
     check_no_overlap(output, input_path, model_path, *input_lines.inputFiles(), *model.weights.inputFiles())
+    if strict:
+        require_accepted(input_lines)
     mode = "compat" if compat else "standard"
     s = score_lines(input_lines, model, ["value"], mode=mode)
     flags = E.binarize_topics("topics", model.k)

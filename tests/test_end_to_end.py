@@ -130,3 +130,16 @@ def test_topic_drift_matches_python(spark, small_dir):
         assert got[day]["lines"] == len(ms)
         assert got[day]["drift"] == pytest.approx(0.5 * np.abs(mix - base).sum(), abs=1e-9)
         assert got[day]["js"] == pytest.approx(js, abs=1e-9)
+
+
+def test_strict_jobs_stop_before_touching_output(spark, tmp_path):
+    # Made-up lines: one valid, one short.
+    good = "\u0002".join(["x"] * 18 + ["kw", "1"])
+    lines = spark.createDataFrame([("a/part-0", 0, good), ("b/part-0", 0, good), ("b/part-0", 3, "short")],
+                                  "source_path string, line_no bigint, value string")
+    out = tmp_path / "out"
+    (out / "lines").mkdir(parents=True)
+    (out / "lines" / "earlier").write_text("kept")
+    with pytest.raises(ValueError, match="b/part-0: line 3"):
+        training.train_and_enrich_job(spark, lines, str(out), str(tmp_path / "model"), k=2, strict=True)
+    assert (out / "lines" / "earlier").read_text() == "kept" and not (tmp_path / "model").exists()

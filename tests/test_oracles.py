@@ -26,6 +26,7 @@ QUERIES = {
     "duplicate_lines": dictionary.duplicate_lines,
     "vocabulary_growth_by_day": dictionary.vocabulary_growth_by_day,
     "unseen_keywords": dictionary.unseen_keywords,
+    "check_landed_files": lines.check_landed_files,
     "assign_doc_ids": lines.assign_doc_ids,
     "extract_keyword_field": lines.extract_keyword_field,
     "tokenize_keywords": lines.tokenize_keywords,
