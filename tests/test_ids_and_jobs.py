@@ -102,7 +102,7 @@ def test_heavy_hitters_and_distinct(spark):
     words = ["hot"] * 30000 + [f"w{i % 40}" for i in range(20000)] + [f"r{rnd.random()}" for _ in range(40000)]
     rnd.shuffle(words)
     occ = spark.createDataFrame([(w,) for w in words], "keyword string").repartition(6)
-    assert heavy_hitters(occ.limit(0)).isEmpty()
+    assert heavy_hitters(spark.createDataFrame([], "keyword string")).collect() == []
     got = {r[0]: r[1] for r in heavy_hitters(occ, support=0.001).collect()}
     total = len(words)
     exact = {}
