@@ -1,9 +1,8 @@
 """Near-duplicate vectors through an index of nearest reference points.
 
-Each vector is described by its nearest pivot and those almost as near, in
-order.  An inverted list holds the vectors that share a pivot, so two vectors
-meet only if their descriptions agree in one; their cosine is then computed
-exactly.  Links are counted and merged inside each list and never written out
+Each vector is described by its nearest pivots in order.  An inverted list
+holds the vectors that share a pivot, so two vectors meet only if their
+descriptions agree in one; their cosine is then computed exactly.  Links are counted and merged inside each list and never written out
 as pairs.  Equal vectors are one entry with a count.
 """
 
@@ -24,8 +23,7 @@ COSINE = 0.95
 FEWEST_PIVOTS, MOST_PIVOTS = 512, 16_384  # between them, twice the square root of the number of vectors
 _SAMPLE = 8  # vectors per pivot that the pivots are chosen from
 _APART = 0.7  # largest cosine between two pivots
-NEAREST = 3  # pivots at most that describe a vector
-MARGIN = 0.02  # how much smaller the cosine with a further pivot may be than with the nearest
+NEAREST = 7  # pivots that describe a vector; with fewer, vectors at a cosine just above COSINE often share none
 _BLOCK = 2000
 _ROWS = 512
 _NONE = np.iinfo(np.int32).max
@@ -48,15 +46,13 @@ def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[good], found / np.linalg.norm(found, axis=1)[:, None]
 
 
-def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, count: int = NEAREST, margin: float = MARGIN) -> pa.ListArray:
-    """Numbers of each vector's nearest pivot and at most ``count`` - 1 others within ``margin`` of it, nearest first."""
+def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, count: int = NEAREST) -> pa.ListArray:
+    """Numbers of the ``count`` nearest pivots of each vector, nearest first."""
     close = unit @ pivots.T
     count = min(count, len(pivots))
     top = np.argpartition(-close, count - 1, axis=1)[:, :count]
     top = np.take_along_axis(top, np.argsort(-np.take_along_axis(close, top, axis=1), axis=1, kind="stable"), axis=1)
-    near = np.take_along_axis(close, top, axis=1)
-    near = near >= near[:, :1] - margin
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32), top[near].astype(np.int32))
+    return pa.ListArray.from_arrays(np.arange(0, top.size + 1, count).astype(np.int32), top.ravel().astype(np.int32))
 
 
 def describe_vectors(entries: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -89,10 +85,7 @@ def link_lists(described: DataFrame, width: int, cosine: float) -> DataFrame:
         _, unit = unit_vectors(table.column("embedding").combine_chunks(), width)
         column = lambda name: table.column(name).to_numpy()
         deal, entry, copies, listed, block, first = map(column, ("deal", "entry", "copies", "list", "block", "first"))
-        lists = table.column("near").combine_chunks()
-        sizes = lists.value_lengths().to_numpy()
-        near = np.full((len(lists), NEAREST), _NONE)
-        near[np.arange(NEAREST) < sizes[:, None]] = lists.flatten().to_numpy()
+        near = table.column("near").combine_chunks().flatten().to_numpy().reshape(len(entry), -1)
         out = []
         order = np.argsort(deal, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(deal[order])) + 1):
