@@ -7,7 +7,8 @@ one anchor form a run.  Runs that occur again as a whole are settled by
 counting.  What is left, runs at the edges of repeated passages, is sorted in
 suffix order, equal strings by position; then a string's longest previous
 factor reaches ``length`` exactly if the suffix before it does so, since that
-is the nearest one at a smaller position.
+is the nearest one at a smaller position.  Around a very common gram there are
+too many runs for one task; their strings are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _GRAM_SHARE = 4  # a gram is a quarter of the string
 _PLACE_BITS = np.uint64(24)
 _SEGMENT = 1 << 22  # string starts taken at a time, so that places fit their bits
 _SORTED = 16_384  # suffixes sorted at a time
-_CONTEXTS = 20_000  # runs around one gram that a task compares
+_CONTEXTS = 20_000  # runs around one gram that a task compares; those around a more common gram are spread
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -107,12 +108,8 @@ def repeats(contexts: np.ndarray, offsets: np.ndarray, rank: np.ndarray, length:
 
 def compare_edges(edges: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``doc_id``, ``text_key``, ``start``, ``end`` of the repeated bytes in runs with their ``context`` bytes."""
-    sizes = edges.groupBy("gram").agg(F.ceil(F.count("*") / _CONTEXTS).cast("int").alias("_parts")).filter("_parts > 1")
-    dealt = edges.join(sizes, "gram", "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
-    # Around a very common gram each task takes the strings whose hash falls to it.
-    dealt = dealt.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     tasks = max(1, -(-edges.count() // _CONTEXTS)) * 2
-    dealt = dealt.withColumn("_task", F.pmod(F.xxhash64("gram", "_part"), F.lit(tasks)))
+    dealt = edges.withColumn("_task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -134,6 +131,33 @@ def compare_edges(edges: DataFrame, length: int, keep_first: bool) -> DataFrame:
     return dealt.groupBy("_task").applyInArrow(run, f"doc_id {kind}, text_key bigint, start int, end int")
 
 
+def count_strings(edges: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The same as ``compare_edges`` by counting each string's hash, which spreads the strings around one gram over all tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bytewise.slices(batches, "context", 1 << 20):
+            data, offsets = bytewise.flat(batch.column("context"))
+            count = np.diff(offsets) - length + 1
+            row = np.repeat(np.arange(len(count)), count)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            at = offsets[row] + place
+            string = bytewise.Hasher(data).spans(at, at + length)
+            take = pa.array(row)
+            yield pa.record_batch(
+                [pa.array(string.view(np.int64)), batch.column("doc_id").take(take), batch.column("text_key").take(take),
+                 pa.array((batch.column("start").to_numpy()[row] + place).astype(np.int32))],
+                ["string", "doc_id", "text_key", "start"])
+
+    kind = edges.schema["doc_id"].dataType.simpleString()
+    strings = edges.mapInArrow(run, f"string bigint, doc_id {kind}, text_key bigint, start int")
+    place = F.struct("doc_id", "text_key", "start")
+    again = strings.groupBy("string").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1")
+    found = strings.join(again, "string")
+    if keep_first:
+        found = found.filter(~place.eqNullSafe(F.col("first")))
+    return found.select("doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
     """Repeated bytes of ``docs`` (``doc_id``, ``text_key``, ``text``): per text, its sorted maximal ``spans``."""
     runs = materialize(list_runs(docs, length), "text-runs")
@@ -153,7 +177,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True)
     context = F.substring(F.col("text").cast("binary"), F.col("start") + 1, size)
     texts = docs.join(edges, same).select("gram", "doc_id", "text_key", "start", context.alias("context"))
     texts = materialize(texts.dropDuplicates(["gram", "doc_id", "text_key", "start"]), "text-edges")
-    found = spans.union(compare_edges(texts, length, keep_first))
+    common = F.broadcast(texts.groupBy("gram").count().filter(F.col("count") > _CONTEXTS).select("gram"))  # few, as each has many runs
+    found = spans.union(compare_edges(texts.join(common, "gram", "left_anti"), length, keep_first))
+    found = found.union(count_strings(texts.join(common, "gram", "left_semi"), length, keep_first))
     merge = lambda s, x: F.when(
         (F.size(s) > 0) & (x["start"] <= F.element_at(s, -1)["end"]),
         F.concat(F.slice(s, 1, F.size(s) - 1), F.array(F.struct(
