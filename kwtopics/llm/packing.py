@@ -11,11 +11,9 @@ from __future__ import annotations
 
 import os
 import string
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,11 +89,21 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
+def to_planes(ids: bytes) -> bytes:
+    """The first bytes of all ids, then all second ones and so on; the upper bytes are mostly zero and so take no room when compressed."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(planes: bytes) -> bytes:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
     """Tokenize documents and cut those longer than ``length`` tokens.
 
     Per piece: ``doc_id``, ``piece``, ``start`` and ``length`` in tokens, and
-    ``ids_crc32``.  A null text counts as empty and has only the end token.
+    ``planes``, its token ids as ``to_planes`` stores them.  A null text counts
+    as empty and has only the end token.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         # One vocabulary of fixed size.  A Python worker keeps the broadcast value, and with it the encoder, between tasks.
@@ -113,15 +121,15 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> Da
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
-                    rows.append((number, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            number, *columns = map(np.array, zip(*rows, strict=True))
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(number)), pa.array(columns[0].astype(np.int32)),
-                                   *(pa.array(c.astype(np.int64)) for c in columns[1:])],
-                                  ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((number, piece, at // 4, len(part) // 4, to_planes(part)))
+            number, piece, start, size, planes = zip(*rows, strict=True)
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(number)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                                   pa.array(size, pa.int64()), pa.array(planes, pa.binary())],
+                                  ["doc_id", "piece", "start", "length", "planes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+        run, f"doc_id {kind}, piece int, start bigint, length bigint, planes binary")
 
 
 def best_fit(
@@ -161,18 +169,27 @@ def best_fit(
 
 def pack(pieces: DataFrame, tokens: int = LENGTH, documents: int | None = None, attention: float | None = None,
          group: int = PIECES_PER_GROUP) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, gapless from 0 within each sequence."""
+    """``pieces`` with ``sequence_id`` and ``offset``, gapless from 0 within each sequence.
+
+    ``ids`` takes the place of ``planes``: the piece's token ids, four bytes
+    each, lowest first.  A sequence is the ids of its pieces by ``offset``.
+    """
     fixed = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(fixed.count() / group))
     dealt = fixed.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
-    schema = dealt.drop("_row", "_group").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    placed = {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "ids": F.lit(b"")}
+    schema = dealt.drop("_row", "_group", "planes").withColumns(placed).schema
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_row")  # the same result if the task runs again
-        sequence, offset = best_fit(rows["length"].to_numpy(), tokens, documents, attention)
-        return rows.drop(columns=["_row", "_group"]).assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        order = np.argsort(table.column("_row").to_numpy())  # the same result if the task runs again
+        places = np.empty((2, len(order)), np.int64)
+        places[:, order] = best_fit(table.column("length").to_numpy()[order], tokens, documents, attention)
+        table = table.append_column("sequence_id", pa.array((key[0].as_py() << 32) + places[0])).append_column("offset", pa.array(places[1]))
+        return pa.concat_tables(
+            pa.Table.from_batches([batch]).append_column("ids", pa.array(map(from_planes, batch.column("planes").to_pylist()), pa.binary()))
+            for batch in table.to_batches()).select(schema.names)
 
-    return dealt.groupBy("_group").applyInPandas(run, schema)
+    return dealt.groupBy("_group").applyInArrow(run, schema)
 
 
 def default_tokenizer() -> str:
@@ -180,6 +197,7 @@ def default_tokenizer() -> str:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's pieces and their places in sequences of at most 4096 tokens."""
+    """Every document's pieces, their places in sequences of at most 4096 tokens, and a checksum of their ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack(cut_pieces(docs, default_tokenizer()))
+    packed = pack(cut_pieces(docs, default_tokenizer()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
