@@ -11,6 +11,7 @@ far smaller than the dense ``num_features x K`` matrix.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -192,3 +193,35 @@ def validate_models(topic_model: DataFrame, topic_weights: DataFrame) -> DataFra
         & (F.col("bad_values") == 0) & (F.col("out_of_range") == 0)
         & (F.col("repeated_terms") == 0) & (F.col("empty_topics") == 0),
     )
+
+
+def publish_model(model: TopicModel, store: str) -> str:
+    """Save ``model`` as the newest version in the folder ``store`` and return its path.
+
+    Each version has a folder of its own, and its metadata are written last.
+    :func:`published_model` only sees versions with metadata, so readers get
+    the version before until the new one is complete.
+    """
+    spark = model.weights.sparkSession
+    newest = max([number for number, _ in _versions(spark, store, complete=False)], default=0)
+    path = f"{store}/version-{newest + 1}-{uuid.uuid4().hex[:8]}"
+    save_model(model, path)
+    return path
+
+
+def _versions(spark: SparkSession, store: str, complete: bool = True) -> list[tuple[int, str]]:
+    """Number and path of the versions in a store."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    found = [(int(name.split("-")[1]), f"{store}/{name}") for name in names if name.startswith("version-")]
+    done = lambda path: fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS"))
+    return [v for v in found if not complete or done(v[1])]
+
+
+def published_model(spark: SparkSession, store: str, k: int | None = None) -> TopicModel:
+    """The newest complete version that :func:`publish_model` left in ``store``."""
+    versions = _versions(spark, store)
+    if not versions:
+        raise ValueError(f"{store}: no complete model")
+    return load_model(spark, max(versions)[1], k=k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kwtopics.plans import dictionary, lines, models
+from kwtopics.plans import dictionary, keywords, lines, models
 from kwtopics.plans.oracles import oracle_queries
 from tests.compare import duckdb_rows, normalise, spark_rows
 
@@ -43,6 +43,7 @@ QUERIES = {
     "load_model": models.load_model,
     "topic_term_matrix": models.topic_term_matrix,
     "topic_top_terms": models.topic_top_terms,
+    "keyword_cooccurrence": keywords.keyword_cooccurrence,
 }
 
 
