@@ -28,6 +28,7 @@ from kwtopics.llm.bytewise import Hasher, flat, mix, slices
 SLOTS = 128
 #: Phrases count from this level on.  They have about six bytes there; shorter ones occur in most texts.
 FIRST_LEVEL = 2
+_BYTES = 1 << 19  # texts are parsed this many bytes at a time, or one longer text; the arrays take some 60 times as much
 
 
 def _tossed(symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -73,7 +74,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
     ``offsets`` says where in ``data`` the texts begin, with its length at the end.
     """
     hasher = Hasher(data)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     at, symbols = np.arange(len(data)), data
     while len(at):
         first = np.ones(len(at), bool)
@@ -98,7 +99,7 @@ def signatures(column: pa.Array) -> np.ndarray:
     if not levels:
         return found
     names = mix(np.concatenate([names for _, _, names in levels]))
-    slot = np.concatenate([owner for owner, _, _ in levels]) * SLOTS + (names % np.uint64(SLOTS)).astype(np.int64)
+    slot = np.concatenate([owner for owner, _, _ in levels]).astype(np.int64) * SLOTS + (names % np.uint64(SLOTS)).astype(np.int64)
     order = np.lexsort((names, slot))
     slot, names = slot[order], names[order]
     least = np.append(True, slot[1:] != slot[:-1])
@@ -109,7 +110,7 @@ def signatures(column: pa.Array) -> np.ndarray:
 @F.arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
     batch = pa.record_batch([texts], ["text"])
-    digits = [signatures(part.column(0)).tobytes().hex() for part in slices(iter([batch]), "text")]
+    digits = [signatures(part.column(0)).tobytes().hex() for part in slices(iter([batch]), "text", _BYTES)]
     ends = pa.array(np.arange(len(texts) + 1) * 2 * SLOTS, pa.int32())
     return pa.StringArray.from_buffers(len(texts), ends.buffers()[1], pa.py_buffer("".join(digits).encode()))
 
