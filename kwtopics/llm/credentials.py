@@ -18,7 +18,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwtopics.llm.rows import fold_columns, unfold_columns
+from kwtopics.llm.rows import fold_columns, unfold_columns, unused
 
 _MOST_ALTERNATIVES = 512  # beyond it an expression's branches are treated as unknown text
 
@@ -131,8 +131,11 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE + MORE) -> DataFr
     """``docs`` with ``secrets``: an array of (start, order, kind, end), by start, then by the rules' order.
 
     A null or empty text has no secrets.  Rows that share a ``doc_id`` are
-    verified one by one, each on its own text.
+    verified one by one, each on its own text.  A column ``secrets`` that
+    ``docs`` has already is replaced.
     """
+    columns = [c for c in docs.columns if c != "secrets"]
+    docs = fold_columns(docs.select(columns), "doc_id", "text")
     queries = {r.kind: q for r in rules if (q := trigram_query(r.regex)) is not None}
     if queries:
         needed = sorted({t for q in queries.values() for a in q for t in a})
@@ -146,7 +149,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE + MORE) -> DataFr
     for order, rule in enumerate(rules):
         spans = _tagged(spans_of(text, rule), order, rule.kind)
         each.append(F.when(F.array_contains("_kinds", rule.kind), spans).otherwise(nothing) if rule.kind in queries else spans)
-    return docs.withColumn("secrets", F.array_sort(F.concat(*each))).drop("_doc_id", "_kinds")
+    return unfold_columns(docs.withColumn("secrets", F.array_sort(F.concat(*each))), [*columns, "secrets"])
 
 
 def as_text(secrets: Column) -> Column:
@@ -171,11 +174,12 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = BASE + MORE, mark: str = "[s
 
     rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest)).otherwise(F.col("text"))
-    changed = F.size("secrets") > 0
-    out = unfold_columns(found.select("doc_id", clean.alias("text"), "_others", changed.alias("_changed")), [*columns, "_changed"])
+    changed = unused("_changed", columns)
+    out = found.select("doc_id", clean.alias("text"), "_others", (F.size("secrets") > 0).alias(changed))
+    out = unfold_columns(out, [*columns, changed])
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("_changed"), length).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.col(changed), length).otherwise(F.col("n_chars")))
     return out.select(columns)
 
 

@@ -87,15 +87,14 @@ def number_slots(df: DataFrame, shard: str = "shard", output: str = "slot") -> D
     Rows are numbered within the task that wrote them and shifted by the
     counts of earlier tasks, so no task ever holds a whole shard.
     """
-    tagged = materialize(df.withColumn("_mid", F.monotonically_increasing_id()), "slots")
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _ROW_BITS).cast("int"))
-    counts = tagged.groupBy(F.col(shard).alias("_shard"), F.col("_part").alias("_from")).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_shard").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_shard", "_from", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(shard, "_part").orderBy("_mid")) - 1
-    numbered = tagged.withColumn("_place", place)
-    joined = numbered.join(offsets, (F.col(shard) == F.col("_shard")) & (F.col("_part") == F.col("_from")))
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_place")).cast("long").alias(output))
+    rows = df.drop(output).select(F.struct("*").alias("row"), F.col(shard).alias("shard"), F.monotonically_increasing_id().alias("mid"))
+    tagged = materialize(rows, "slots").withColumn("part", F.shiftright("mid", _ROW_BITS).cast("int"))
+    counts = tagged.groupBy("shard", "part").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("mid")) - 1
+    joined = tagged.withColumn("place", place).join(offsets, ["shard", "part"])
+    return joined.select("row.*", (F.col("offset") + F.col("place")).cast("long").alias(output))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,7 +209,8 @@ def train(
     """Fit the network to documents labelled 1 (toxic) or 0.
 
     ``share`` is the part of toxic documents among all labelled ones.  Without
-    documents of both labels every text gets the same score.
+    documents of both labels every text scores what the labels say of all: next
+    to 1 if all are toxic, next to 0 if all are clean or there are none.
     """
     rng = np.random.default_rng(seed)
     # Distinct words of each document, in bounded parts.
@@ -238,7 +239,8 @@ def train(
     w["embed"][:, 0] = np.clip(tell, -3, 6) / 2
     for d in "fb":
         w |= {f"in_{d}": 2 * draw(width, 3 * units), f"letters_{d}": draw(_LETTERS, 3 * units), f"bias_{d}": np.zeros(3 * units, np.float32), f"rec_{d}": draw(units, 3 * units)}
-    if not 0 < toxic.mean() < 1:
+    if not 0 < toxic.sum() < len(toxic):
+        model.scale = np.array([0.0, 0.0, 7.0 if toxic.any() else -7.0])
         return model
     mean, square, count = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
     for turn in range(passes):
@@ -302,7 +304,14 @@ def trained_on(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows that a model trained on ``labelled`` scores at ``threshold`` or more."""
+    """``docs`` without the rows that a model trained on ``labelled`` scores at ``threshold`` or more.
+
+    Raises an error, before any row is dropped, if no document is labelled
+    clean: a model could then only reject everything.
+    """
+    learn = labels.fold(F.col("doc_id"), FOLDS) != HELD_OUT
+    if labelled.filter(learn & (F.col("toxic") == 0)).isEmpty():
+        raise ValueError("no document is labelled clean, so toxic ones cannot be told apart")
     scored = score_toxicity(fold_columns(docs, "doc_id", "text"), trained_on(docs, labelled))
     return unfold_columns(scored.filter(F.col("toxicity") < threshold).drop("toxicity"), docs.columns)
 
