@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kwtopics.functions.text import SEPARATOR, event_time
+from kwtopics.functions.text import SEPARATOR, event_time, utc_hour
 from kwtopics.operators import encode as E
 from kwtopics.operators.dictionary import explode_keywords, tokenised
 from kwtopics.operators.inference import DEFAULT_BROADCAST_LIMIT, infer_topics, model_bytes
@@ -42,11 +42,6 @@ def keyword_counts(lines: DataFrame) -> DataFrame:
     return occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
 
 
-def utc_hour(time: Column) -> Column:
-    """Start of the UTC hour, whatever the session's time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
-
-
 def hourly_keyword_counts(lines: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
     """Raw keyword occurrences per event-time hour in a batch of lines, without lines that arrive too late.
 
