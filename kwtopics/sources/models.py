@@ -195,16 +195,23 @@ def validate_models(topic_model: DataFrame, topic_weights: DataFrame) -> DataFra
     )
 
 
-def publish_model(model: TopicModel, store: str) -> str:
+def publish_model(model: TopicModel, store: str, version: int | None = None) -> str:
     """Save ``model`` as the newest version in the folder ``store`` and return its path.
 
     Each version has a folder of its own, and its metadata are written last.
     :func:`published_model` only sees versions with metadata, so readers get
-    the version before until the new one is complete.
+    the version before until the new one is complete.  A job that may repeat
+    a step, such as a stream's micro-batch, names the step's ``version``: what
+    an interrupted attempt left is replaced, a complete version stays.
     """
     spark = model.weights.sparkSession
-    newest = max([number for number, _ in _versions(spark, store, complete=False)], default=0)
-    path = f"{store}/version-{newest + 1}-{uuid.uuid4().hex[:8]}"
+    if version is None:
+        newest = max([number for number, _ in _versions(spark, store, complete=False)], default=0)
+        path = f"{store}/version-{newest + 1}-{uuid.uuid4().hex[:8]}"
+    else:
+        path = f"{store}/version-{version}-step"
+        if (version, path) in _versions(spark, store):
+            return path
     save_model(model, path)
     return path
 
@@ -219,9 +226,9 @@ def _versions(spark: SparkSession, store: str, complete: bool = True) -> list[tu
     return [v for v in found if not complete or done(v[1])]
 
 
-def published_model(spark: SparkSession, store: str, k: int | None = None) -> TopicModel:
-    """The newest complete version that :func:`publish_model` left in ``store``."""
-    versions = _versions(spark, store)
+def published_model(spark: SparkSession, store: str, k: int | None = None, before: int | None = None) -> TopicModel:
+    """The newest complete version that :func:`publish_model` left in ``store``, or the newest one older than ``before``."""
+    versions = [v for v in _versions(spark, store) if before is None or v[0] < before]
     if not versions:
         raise ValueError(f"{store}: no complete model")
     return load_model(spark, max(versions)[1], k=k)
