@@ -53,17 +53,17 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return F.lit(None).cast("struct<verdict:string,rule:string>") if found is None else found
 
 
-def add_templates(
-    df: DataFrame, depth: int = 3, least_share: float = 0.05, least_rows: int = 20
-) -> DataFrame:
+def add_templates(df: DataFrame, least_share: float = 0.05, least_rows: int = 20) -> DataFrame:
     """Add ``template`` to rows with ``host`` and ``path``.
 
     Level by level, a segment keeps its text if it has ``least_rows`` rows and
     ``least_share`` of the rows below the same parent; otherwise it becomes
-    ``*``.  Segments below ``depth`` are folded into one ``**``.
+    ``*``.  This ends where fewer than ``least_rows`` rows have a segment, so
+    that none could keep its text; what is left of them becomes one ``**``.
     """
     df = df.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit("/"))
-    for level in range(depth):
+    level = 0
+    while df.filter(F.size("_segments") > level).limit(least_rows).count() == least_rows:
         df = df.withColumn("_segment", F.get("_segments", F.lit(level)))
         children = df.filter("_segment is not null").groupBy("host", "template", "_segment").agg(F.count("*").alias("_n"))
         # A child with the least share has few enough siblings to be listed per parent.
@@ -77,7 +77,8 @@ def add_templates(
         part = F.when(F.col("_segment").isNull(), "").when(F.col("_common"), F.concat("_segment", F.lit("/"))).otherwise("*/")
         df = df.join(common, ["host", "template", "_segment"], "left").withColumn("template", F.concat("template", part))
         df = materialize(df.drop("_common", "_segment"), "templates")  # each level reads its rows twice
-    deeper = F.when(F.size("_segments") > depth, "**").otherwise("")
+        level += 1
+    deeper = F.when(F.size("_segments") > level, "**").otherwise("")
     return df.withColumn("template", F.concat("template", deeper)).drop("_segments")
 
 
