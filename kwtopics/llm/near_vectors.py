@@ -119,19 +119,16 @@ def link_lists(described: DataFrame, width: int, cosine: float) -> DataFrame:
     return dealt.groupBy("task").applyInArrow(run, "entry bigint, links bigint, least bigint")
 
 
-def sample_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """At most ``count`` unit vectors of the most common width, from a sample ``_SAMPLE`` times as large chosen by a hash.
+def sample_pivots(vectors: DataFrame, width: int, count: int) -> np.ndarray:
+    """At most ``count`` unit vectors, from a sample ``_SAMPLE`` times as large chosen by a hash.
 
     Pivots lie apart from each other; several in one dense group would take
     turns as its members' nearest and hide that these are alike.
     """
-    widths = vectors.filter("embedding is not null").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if widths is None or not widths["n"]:
-        return np.zeros((0, 0))
-    usable = vectors.filter(F.size("embedding") == widths["n"]).select("embedding", F.xxhash64("embedding").alias("h"))
+    usable = vectors.select("embedding", F.xxhash64("embedding").alias("h"))
     sample = F.broadcast(usable.select("h").distinct().orderBy("h").limit(_SAMPLE * count))
     rows = usable.join(sample, "h", "left_semi").groupBy("h").agg(F.first("embedding").alias("embedding")).orderBy("h").select("embedding")
-    _, unit = unit_vectors(rows.toArrow().column("embedding").combine_chunks(), widths["n"])
+    _, unit = unit_vectors(rows.toArrow().column("embedding").combine_chunks(), width)
     free, chosen = np.ones(len(unit), bool), []
     while free.any() and len(chosen) < count:
         chosen.append(int(np.argmax(free)))
@@ -144,12 +141,24 @@ def find_near_vectors(vectors: DataFrame, cosine: float = COSINE, pivots: int |
     """``vec_id``, ``n_links`` and ``component_id`` of every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Two rows link when their cosine is at least ``cosine`` and the index finds
-    them.  Rows that are not usable as vectors link with nothing.
+    them.  Vectors of each width are compared among themselves.  Rows that are
+    not usable as vectors link with nothing.
     """
-    points = sample_pivots(vectors, pivots or min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * isqrt(vectors.count()))))
-    keyed = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("entry"))
+    width = F.coalesce(F.size("embedding"), F.lit(0))
+    sizes = vectors.groupBy(width.alias("width")).count().filter("width > 0 and count > 1").orderBy("width").collect()
+    alone = vectors.filter(~width.isin([r["width"] for r in sizes])) if sizes else vectors
+    found = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for r in sizes:
+        count = pivots or min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * isqrt(r["count"])))
+        found = found.union(_find_in_width(vectors.filter(width == r["width"]), r["width"], cosine, count))
+    return found
+
+
+def _find_in_width(vectors: DataFrame, width: int, cosine: float, pivots: int) -> DataFrame:
+    points = sample_pivots(vectors, width, pivots)
     if not len(points):
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    keyed = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("entry"))
     entries = keyed.groupBy("entry").agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"))
     described = materialize(describe_vectors(entries, points), "vectors")
     found = materialize(link_lists(described, points.shape[1], cosine), "vector-links")
