@@ -3,7 +3,7 @@
 Spark SQL has neither function, and SciPy is not assumed on executors, so the
 variational inference batches use these.  Both shift the argument up by six
 with the recurrences psi(x) = psi(x + 1) - 1/x and lnG(x) = lnG(x + 1) - ln x,
-then apply the asymptotic (Stirling) series, accurate to about 1e-12 for
+then apply the asymptotic (Stirling) series, accurate to about 1e-10 for
 positive arguments.
 
 Older scoring code takes the log-gamma series at the argument before the

@@ -15,7 +15,7 @@ from kwtopics.functions.hashing import java_hash_bucket
 from kwtopics.functions.text import arrival_day, is_valid_line, java_trim, keyword_field, model_tokens, raw_tokens
 from kwtopics.operators import dictionary as D
 from kwtopics.operators.parse import quarantine_lines, valid_lines
-from kwtopics.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from kwtopics.operators.sketches import approx_distinct, approx_quantiles, day_sketches, distinct_by_span, heavy_hitters
 from kwtopics.plans.common import incoming_log, one_row, training_log
 from kwtopics.session import materialize, new_run_dir
 from kwtopics.sources.logs import select_glob
@@ -237,3 +237,10 @@ def approx_tokens_per_line_quantiles(spark: SparkSession, root: str) -> DataFram
     t = D.tokenised(training_log(spark, root), "model").select(F.size("keywords").alias("n"))
     q = approx_quantiles(t, "n", [0.5, 0.9, 0.99, 0.999])
     return q.select("q", F.col("value").cast("int").alias("n_tokens"))
+
+
+def vocabulary_by_date_range(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Estimated distinct raw keywords of every span of arrival days, from one stored sketch per day."""
+    path = path or f"{new_run_dir(spark, 'day-sketches')}/sketches"
+    day_sketches(D.occurrences(training_log(spark, root).withColumn("day", arrival_day("source_path")), keep=("day",)), path)
+    return distinct_by_span(spark.read.parquet(path))

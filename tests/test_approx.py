@@ -40,3 +40,14 @@ def test_token_quantiles(spark, odd_dir):
         hi = min(n - 1, int((r["q"] + 0.005) * n) + 1)
         assert sizes[lo] <= r["n_tokens"] <= sizes[hi]
     assert [r["n_tokens"] for r in rows] == sorted(r["n_tokens"] for r in rows)
+
+
+def test_distinct_keywords_of_any_span_of_days(spark, small_dir):
+    rows = dictionary.keyword_counts_by_day(spark, small_dir).collect()
+    held = {}
+    for r in rows:
+        held.setdefault(r["day"], set()).add(r["keyword"])
+    got = {(r["first_day"], r["last_day"]): r["estimate"] for r in dictionary.vocabulary_by_date_range(spark, small_dir).collect()}
+    assert set(got) == {(a, b) for a in held for b in held if a <= b}
+    for (a, b), estimate in got.items():
+        assert abs(estimate / len(set().union(*(w for d, w in held.items() if a <= d <= b))) - 1) < 0.05
