@@ -27,12 +27,12 @@ from kwtopics.streaming.sinks import start_batches, start_files, start_upserts,
 LOG_SCHEMA = "source_path string, line_no bigint, value string, received_at timestamp"
 
 
-def log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, schema: str = LOG_SCHEMA) -> DataFrame:
     """Parquet log files landing anywhere below ``folder``, a few files per micro-batch.
 
     Landing folders are nested (day, hour), so files are looked up recursively.
     """
-    return (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(folder))
 
 
@@ -116,7 +116,7 @@ def first_requests(lines: DataFrame) -> DataFrame:
     )
 
 
-def _scored(lines: DataFrame, model: TopicModel, keep: list[str], broadcast_limit_bytes: int) -> DataFrame:
+def score_batch(lines: DataFrame, model: TopicModel, keep: list[str], broadcast_limit_bytes: int) -> DataFrame:
     """Topic mixtures of a batch of lines, each line under an id of its own."""
     rows = lines.withColumn("doc_id", F.monotonically_increasing_id())
     if model_bytes(model) > broadcast_limit_bytes:
@@ -127,14 +127,14 @@ def _scored(lines: DataFrame, model: TopicModel, keep: list[str], broadcast_limi
 
 def enriched(lines: DataFrame, model: TopicModel, broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Every valid line of a batch with its topic flags appended."""
-    s = _scored(lines, model, ["source_path", "line_no", "value"], broadcast_limit_bytes)
+    s = score_batch(lines, model, ["source_path", "line_no", "value"], broadcast_limit_bytes)
     flags = E.binarize_topics("topics", model.k)
     return s.select("source_path", "line_no", E.enriched_line("value", flags).alias("line"))
 
 
 def hourly_flag_rates(lines: DataFrame, model: TopicModel, broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Per arrival hour of a batch: valid lines and, as ``t0``, ``t1``, ..., lines flagged with each topic."""
-    s = _scored(lines.filter(F.col("received_at").isNotNull()), model, ["received_at"], broadcast_limit_bytes)
+    s = score_batch(lines.filter(F.col("received_at").isNotNull()), model, ["received_at"], broadcast_limit_bytes)
     f = s.select(utc_hour(F.col("received_at")).alias("hour"), E.binarize_topics("topics", model.k).alias("f"))
     return f.groupBy("hour").agg(
         F.count(F.lit(1)).alias("lines"), *[F.sum(F.col("f")[i]).cast("bigint").alias(f"t{i}") for i in range(model.k)])

@@ -7,7 +7,9 @@ import tempfile
 
 
 from kwtopics.operators import dictionary as D
+from kwtopics.plans.common import saved_model
 from kwtopics.streaming import jobs as J
+from kwtopics.streaming import redelivery as R
 from kwtopics.streaming.sinks import latest_rows
 
 SEP = "\u0002"
@@ -152,3 +154,32 @@ def test_flag_streams_do_not_depend_on_model_size_or_landing_order(spark):
         got.append((sorted(map(str, rates)), sorted(r["line"] for r in spark.read.parquet(f"{base}/e{limit}").collect())))
         assert sum(r["lines"] for r in rates) == sum(1 for r in rows if r[3] and len(r[2].split(SEP)) >= 19)
     assert got[0] == got[1]
+
+
+def test_redelivered_files_replace_their_lines(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    models = {1: saved_model(spark, small_dir, 2), 2: saved_model(spark, small_dir, 3)}
+    first = [(*r, 1) for r in _rows(0, 100)]  # 24 files, 100 rows
+    again = [r for r in first if r[0][-9:-7] in ("03", "05")]
+    gone, changed = again[0], again[1]
+    # Made up: one file lost a line, one line turned malformed, and all rows came twice.
+    again = [(*r[:4], 2) if r != changed else (*r[:2], "short", r[3], 2) for r in again if r != gone] * 2
+
+    def deliver(rows, name):
+        spark.createDataFrame(rows, R.DELIVERY_SCHEMA).repartition(3).write.parquet(f"{base}/landing/{name}")
+        lines = J.log_stream(spark, f"{base}/landing", schema=R.DELIVERY_SCHEMA)
+        R.run_deliveries(lines, models, f"{base}/out", f"{base}/ck", f"t_again_{name}")
+        return sorted(map(tuple, R.current_lines(spark, f"{base}/out").collect()))
+
+    def expected(rows, model):
+        lines = J.enriched(spark.createDataFrame(rows, R.DELIVERY_SCHEMA).dropDuplicates(["source_path", "line_no"]), model)
+        return [(r["source_path"], r["line_no"], model.model_id, r["line"]) for r in lines.collect()]
+
+    assert deliver(first, "a") == sorted(expected(first, models[1]))
+    files = {r[0] for r in again}
+    want = sorted(expected([r for r in first if r[0] not in files], models[1]) + expected(again, models[2]))
+    assert deliver(again, "b") == want and len(files) == 2
+    assert deliver([(*r[:4], 3) for r in again], "c") == want
+    bad = {(r["source_path"], r["line_no"]) for r in R.current_quarantine(spark, f"{base}/out").collect()}
+    assert changed[:2] in bad
+    assert bad == {r[:2] for r in [*again, *[r for r in first if r[0] not in files]] if len(r[2].split(SEP)) < 19}
