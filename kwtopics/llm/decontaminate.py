@@ -124,29 +124,46 @@ def positional_index(docs: DataFrame, terms: np.ndarray, around: int = WIDTH) ->
 def find_phrases(index: DataFrame, anchored: DataFrame, width: int = WIDTH, slop: int | None = None) -> DataFrame:
     """Occurrences of windows: ``doc_id``, ``text_key``, ``item_id``, ``start``, ``end`` (exclusive), ``exact``.
 
-    ``anchored`` has each window's ``terms`` and its rarest ``term`` with that
-    term's ``offset``.  With ``slop``, places that hold all but at most
-    ``slop`` of the window's distinct terms near the rare term count as
-    proximity matches too (``exact`` false).
+    ``anchored`` has rows of a window's ``terms`` and one of them, ``term``, with
+    its ``offset``.  With ``slop``, any ``width`` consecutive words that hold all
+    but at most ``slop`` of the window's distinct terms, in any order, are a
+    proximity match too (``exact`` false); of those around one posting the first
+    is returned.
     """
-    postings = index.select("doc_id", "text_key", F.explode("postings").alias("p")).select("doc_id", "text_key", "p.*")
+    postings = index.select("doc_id", "text_key", "n_words", F.explode("postings").alias("p")).select("*", "p.*")
     found = postings.join(anchored, "term")
     exact = F.slice("near", F.lit(width) - F.col("offset"), F.size("terms")) == F.col("terms")
+    start = F.col("position") - F.col("offset")
+    end = start + F.size("terms")
     found = found.withColumn("exact", exact)
     if slop is None:
         found = found.filter("exact")
     else:
-        found = found.filter(F.col("exact") | (F.size(F.array_except("terms", "near")) <= slop))
-    start = F.col("position") - F.col("offset")
-    return found.select("doc_id", "text_key", "item_id", start.alias("start"), (start + F.size("terms")).alias("end"), "exact")
-
-
-def anchor(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Windows whose terms all occur in the corpus, each with its rarest ``term`` and that term's ``offset``."""
+        holds = lambda i: F.size(F.array_except("terms", F.slice("near", i, width))) <= slop
+        found = found.withColumn("_shift", F.get(F.filter(F.sequence(F.lit(1), F.lit(width)), holds), 0))
+        found = found.filter("exact or _shift is not null")
+        begin = F.col("position") - width + F.col("_shift")
+        start = F.when(F.col("exact"), start).otherwise(F.greatest(F.lit(0), begin))
+        end = F.when(F.col("exact"), end).otherwise(F.least(begin + width, F.col("n_words")))
+    found = found.select("doc_id", "text_key", "item_id", start.alias("start"), end.alias("end"), "exact")
+    return found if slop is None else found.distinct()  # two of a window's anchors can meet the same words
+
+
+def anchor(windows: DataFrame, frequencies: DataFrame, slop: int = 0) -> DataFrame:
+    """Windows that can occur, each with its rarest ``term`` in the corpus and that term's ``offset``.
+
+    A match may miss ``slop`` terms, the rarest ones among them, so a window
+    gets one row more for every term that it can do without.  Terms that the
+    corpus never uses are missed everywhere.
+    """
     terms = windows.select("*", F.posexplode("terms").alias("offset", "term"))
+    terms = terms.filter(F.array_position("terms", F.col("term")) == F.col("offset") + 1)  # repeated terms once
+    used = F.when(F.col("frequency").isNotNull(), F.struct("frequency", "offset", "term"))
     rare = terms.join(frequencies, "term", "left").groupBy("item_id", "terms").agg(
-        F.min(F.struct("frequency", "offset", "term")).alias("rarest"), F.count("frequency").alias("known"))
-    return rare.filter(F.col("known") == F.size("terms")).select("item_id", "terms", "rarest.offset", "rarest.term")
+        F.array_sort(F.collect_list(used)).alias("used"), F.count("*").alias("distinct"))
+    rare = rare.withColumn("spare", (slop - F.col("distinct") + F.size("used")).cast("int")).filter("spare >= 0")
+    return rare.select("item_id", "terms", F.explode(F.slice("used", F.lit(1), F.col("spare") + 1)).alias("a")).select(
+        "item_id", "terms", "a.offset", "a.term")
 
 
 def find_benchmark(
@@ -165,7 +182,7 @@ def find_benchmark(
         # A window belongs to the part of its first term; the other terms add to the part's vocabulary.
         own = windows.filter(F.pmod(F.xxhash64(F.col("terms")[0]), F.lit(parts)) == part) if parts > 1 else windows
         terms = own.select(F.explode("terms").alias("term")).distinct().toPandas()["term"].to_numpy(np.int64)
-        anchored = materialize(anchor(own, term_frequencies(docs, terms)), "benchmark-anchors")
+        anchored = materialize(anchor(own, term_frequencies(docs, terms), slop or 0), "benchmark-anchors")
         rare = anchored.select("term").distinct().toPandas()["term"].to_numpy(np.int64)
         indexes.append(materialize(positional_index(docs, rare, width), "benchmark-index"))
         matches.append(find_phrases(indexes[-1], anchored, width, slop))
