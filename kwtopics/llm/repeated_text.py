@@ -4,11 +4,11 @@ Every string of ``length`` bytes has an anchor: the ``_GRAM``-byte gram with the
 lowest hash in it.  Equal strings have equal anchors at equal places, so only
 strings around the same gram need comparing, and all neighbouring strings with
 one anchor form a run.  Runs that occur again as a whole are settled by
-counting.  What is left, runs at the edges of repeated passages, is sorted in
-suffix order, equal strings by position; then a string's longest previous
-factor reaches ``length`` exactly if the suffix before it does so, since that
-is the nearest one at a smaller position.  Around a very common gram there are
-too many runs for one task; their strings are counted one by one instead.
+counting.  What is left, runs at the edges of repeated passages, gets a suffix
+order and from it the longest previous factor of every string: the longest
+beginning that also starts earlier.  A string whose factor reaches ``length``
+is a later copy.  Around a very common gram there are too many runs for one
+task; their strings are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ LENGTH = 400
 _GRAM_SHARE = 4  # a gram is a quarter of the string
 _PLACE_BITS = np.uint64(24)
 _SEGMENT = 1 << 22  # string starts taken at a time, so that places fit their bits
-_SORTED = 16_384  # suffixes sorted at a time
 _CONTEXTS = 20_000  # runs around one gram that a task compares; those around a more common gram are spread
+_DEALT = 1_500  # runs that are compared at a time on average
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -83,6 +83,78 @@ def list_runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, f"gram bigint, whole bigint, doc_id {kind}, text_key bigint, start int, end int")
 
 
+def prefix_ranks(data: np.ndarray, length: int) -> list[np.ndarray]:
+    """Ranks of the 1, 2, 4, ... bytes (at most ``length``) that begin at every place, by prefix doubling."""
+    ranks = [data.astype(np.uint32)]
+    while (width := 1 << len(ranks)) <= min(length, len(data)):
+        half = ranks[-1]
+        left, right = half[: len(half) - width // 2], half[width // 2 :]
+        if width <= 4:  # the bytes themselves fit into the rank
+            ranks.append(left << np.uint32(4 * width) | right)
+            continue
+        bits = len(data).bit_length()
+        if width > 8 and 3 * bits <= 64:  # both ranks and the place in one number, which sorts faster
+            pair = (left.astype(np.uint64) << np.uint64(bits) | right) << np.uint64(bits) | np.arange(len(left), dtype=np.uint64)
+            pair.sort()
+            order = (pair & np.uint64((1 << bits) - 1)).astype(np.int64)
+            pair >>= np.uint64(bits)
+        else:
+            pair = left.astype(np.uint64) << np.uint64(32) | right
+            order = np.argsort(pair)
+            pair = pair[order]
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.append(0, np.cumsum(pair[1:] != pair[:-1]))
+        ranks.append(rank)
+    return ranks
+
+
+def common_prefix(ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """How many bytes agree from the places ``a`` and ``b`` on, up to ``length``; all places have that many left."""
+    agreed = np.zeros(len(a), np.int64)
+    for level in range(len(ranks) - 1, -1, -1):
+        fits = np.flatnonzero(agreed + (1 << level) <= length)
+        same = ranks[level][a[fits] + agreed[fits]] == ranks[level][b[fits] + agreed[fits]]
+        agreed[fits[same]] += 1 << level
+    return agreed
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place the nearest one before it with a smaller value, or -1."""
+    least = [values]  # of the 1, 2, 4, ... values from each place on
+    while 1 << len(least) <= len(values):
+        half, width = least[-1], 1 << (len(least) - 1)
+        least.append(np.minimum(half[: len(half) - width], half[width:]))
+    at = np.arange(len(values))
+    for level in range(len(least) - 1, -1, -1):
+        before = at - (1 << level)
+        larger = (before >= 0) & (least[level][np.maximum(before, 0)] > values)
+        at = np.where(larger, before, at)
+    return at - 1
+
+
+def longest_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Longest previous factor, up to ``length``, of each of ``starts``, and which of them it is shared with (or -1).
+
+    ``starts`` are in order of position.  A factor is the longest beginning of
+    the string at a start that an earlier start has too.  In suffix order, equal
+    strings by position, it is shared with the nearest neighbour on either side
+    that has a smaller position.
+    """
+    longest, source = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+    if not len(starts):
+        return longest, source
+    ranks = prefix_ranks(data, length)
+    rest = length - (1 << (len(ranks) - 1))
+    suffix = np.argsort(ranks[-1][starts].astype(np.uint64) << np.uint64(32) | ranks[-1][starts + rest], kind="stable")
+    for order in (suffix, suffix[::-1]):
+        neighbour = previous_smaller(order)
+        own, earlier = order[neighbour >= 0], order[neighbour[neighbour >= 0]]
+        shared = common_prefix(ranks, starts[own], starts[earlier], length)
+        better = shared > longest[own]
+        longest[own[better]], source[own[better]] = shared[better], earlier[better]
+    return longest, source
+
+
 def repeats(contexts: np.ndarray, offsets: np.ndarray, rank: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
     """For every ``length``-byte string of the contexts in turn: does it occur again (``keep_first``: earlier)?
 
@@ -91,24 +163,19 @@ def repeats(contexts: np.ndarray, offsets: np.ndarray, rank: np.ndarray, length:
     count = np.diff(offsets) - length + 1
     context = np.repeat(np.arange(len(count)), count)
     start = offsets[context] + np.arange(len(context)) - np.repeat(np.cumsum(count) - count, count)
-    view = np.lib.stride_tricks.sliding_window_view(contexts, length)
-    # Equal strings share a part, so parts can be sorted one by one.
-    part = bytewise.Hasher(contexts).spans(start, start + length) % np.uint64(max(1, -(-len(start) // _SORTED)))
-    by_part = np.lexsort((start, rank[context], part))
+    by_position = np.argsort(rank[context], kind="stable")
     again = np.zeros(len(start), bool)
-    for rows in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
-        suffixes = np.ascontiguousarray(view[start[rows]]).view(f"S{length}").ravel()
-        order = np.argsort(suffixes, kind="stable")
-        reaches = suffixes[order[1:]] == suffixes[order[:-1]]  # common prefix with the suffix before it
-        again[rows[order[1:]]] = reaches
-        if not keep_first:
-            again[rows[order[:-1]]] |= reaches
+    longest, source = longest_factors(contexts, start[by_position], length)
+    copies = np.flatnonzero(longest == length)
+    again[by_position[copies]] = True
+    if not keep_first:
+        again[by_position[source[copies]]] = True
     return again
 
 
 def compare_edges(edges: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``doc_id``, ``text_key``, ``start``, ``end`` of the repeated bytes in runs with their ``context`` bytes."""
-    tasks = max(1, -(-edges.count() // _CONTEXTS)) * 2
+    tasks = max(1, -(-edges.count() // _DEALT))
     dealt = edges.withColumn("_task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
 
     def run(table: pa.Table) -> pa.Table:
