@@ -13,7 +13,7 @@ from kwtopics.operators.ids import assign_dense_ids
 from kwtopics.operators.parse import valid_lines
 from kwtopics.operators.sketches import approx_distinct, heavy_hitters
 from kwtopics.sources.models import load_model, model_from_tables, save_model, validate_models
-from kwtopics.sources.sinks import check_no_overlap, write_dictionary, write_text_lines
+from kwtopics.sources.sinks import check_no_overlap, qualified, write_dictionary, write_text_lines
 
 SEP = "\u0002"
 
@@ -243,3 +243,11 @@ def test_rerun_day_without_malformed_lines_empties_its_quarantine(spark, small_d
     scoring.enrich_by_day(spark, tables, output=out, days=[day.isoformat()])
     left = spark.read.parquet(f"{out}/quarantine")
     assert left.filter(F.col("day") == day).isEmpty() and left.count() == others
+
+
+def test_one_folder_named_in_two_ways():
+    for store, same in (("hdfs://nn", ["/data/in", "/data/in/", "hdfs://nn/data/in", "hdfs:///data/in", "hdfs:/data/in"]),
+                        ("file:///", ["/data/in", "file:/data/in", "file:///data/in"])):
+        assert len({qualified(p, store) for p in same}) == 1
+        assert qualified("/data/in", store) != qualified("s3a://nn/data/in", store)
+        assert qualified("/data/in", store) != qualified("/data/in2", store)
