@@ -251,3 +251,32 @@ def test_one_folder_named_in_two_ways():
         assert len({qualified(p, store) for p in same}) == 1
         assert qualified("/data/in", store) != qualified("s3a://nn/data/in", store)
         assert qualified("/data/in", store) != qualified("/data/in2", store)
+
+
+def test_near_copy_search_leaves_no_intermediate_tables(spark, odd_dir):
+    from pathlib import Path
+
+    from kwtopics.llm.near_copies import find_near_copies
+    from kwtopics.session import checkpoint_root
+
+    tables = Path(checkpoint_root(spark).removeprefix("file:")) / "kwtopics-tables"
+    before = set(tables.glob("*"))
+    setting = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None)
+    found = find_near_copies(spark.read.parquet(f"{odd_dir}/documents.parquet"))
+    left = {p.name.rsplit("-", 1)[0] for p in set(tables.glob("*")) - before}
+    assert left == {"shingle-sets", "components"}
+    assert found.count() == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) == setting
+
+
+def test_materialize_frees_its_shuffle_files(spark):
+    from kwtopics.session import discard, materialize
+
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if name.endswith(".data")}
+    before = shuffles()
+    table = materialize(spark.range(10000).repartition(7, "id"), "brief")
+    assert shuffles() <= before
+    assert table.count() == 10000
+    discard(table)
+    discard(table)  # a second time does nothing
