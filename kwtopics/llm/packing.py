@@ -9,6 +9,7 @@ group is large enough that its last, partly filled sequences hardly count.
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from kwtopics.session import materialize
 LENGTH = 4096
 END = 1  # closes every document
 PIECES_PER_GROUP = 16_000
-_MOST_CACHED = 800_000
+_MOST_CACHED = 500_000
 
 
 class Encoder:
@@ -44,6 +45,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(self.definition)
+        # Small ASCII letters pass the rules for characters and word limits unchanged, so the model alone encodes them.
+        rules = {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(self.definition) | rules))
         suffix = self.tokenizer.model.end_of_word_suffix
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -55,7 +59,9 @@ class Encoder:
 
     def _add_plain(self, words: list[str]) -> None:
         """Add words of letters alone: encoded as one text, which is faster, and cut where a token ends a word."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        text = " ".join(words)
+        tokenizer = self.letters if text.isascii() else self.tokenizer
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
         if len(ends) != len(words):  # a letter whose lower case or normal form is no single letter
             return self._add(words)
@@ -72,7 +78,7 @@ class Encoder:
             else:
                 other.add(word)
         self._add(list(other - self.words.keys()))
-        plain = list(set(start.values()) - self.words.keys())
+        plain = sorted(set(start.values()) - self.words.keys(), key=str.isascii)
         for at in range(0, len(plain), 1000):
             self._add_plain(plain[at : at + 1000])
         for word, letters in start.items():
