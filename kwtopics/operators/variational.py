@@ -26,12 +26,39 @@ import numpy as np
 from kwtopics.operators.special import digamma, lgamma
 
 _MOST_PASSES = 2000  # beyond it a record counts as not converging
+_PLAIN_PASSES = 100  # records that need more are slow, and leap ahead between passes
 
 
 def _segment_sum(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts, axis=0)
 
 
+def _pass(g: np.ndarray, count: np.ndarray, beta: np.ndarray, starts: np.ndarray, local: np.ndarray, alpha: float) -> np.ndarray:
+    """Share out every record's tokens by ``g`` and return the ``g`` that follows."""
+    e = np.exp(digamma(g) - digamma(g.sum(axis=1))[:, None])
+    phi = beta * e[local]
+    phi /= phi.sum(axis=1, keepdims=True)
+    return alpha + _segment_sum(count[:, None] * phi, starts)
+
+
+def _leap(g: np.ndarray, count: np.ndarray, beta: np.ndarray, starts: np.ndarray, local: np.ndarray, alpha: float) -> np.ndarray:
+    """Two passes, carried on in their direction wherever that raises the bound (Varadhan and Roland, 2008).
+
+    Long records under topics that hardly differ move by tiny, almost equal
+    steps; this takes many of them at once and has the same fixed points.
+    """
+    one = _pass(g, count, beta, starts, local, alpha)
+    two = _pass(one, count, beta, starts, local, alpha)
+    step, bend = one - g, two - 2 * one + g
+    size = np.linalg.norm(step, axis=1) / np.maximum(np.linalg.norm(bend, axis=1), 1e-300)
+    size = np.clip(size, 1.0, 1e6)[:, None]
+    far = g + 2 * size * step + size**2 * bend
+    inside = (far >= alpha).all(axis=1)
+    far = np.where(inside[:, None], far, two)
+    bounds = [_bound(local, count, beta, x, np.arange(len(g)), starts, alpha, g.shape[1]) for x in (far, two)]
+    return np.where((bounds[0] >= bounds[1])[:, None], far, two)
+
+
 def standard_inference(
     doc: np.ndarray,
     count: np.ndarray,
@@ -63,11 +90,11 @@ def standard_inference(
     act_local = np.repeat(np.arange(len(ids)), np.diff(np.r_[starts, len(doc)]))
     act_g = g
     done_g = np.empty_like(g)
-    for _ in range(max_iter or _MOST_PASSES):
-        e = np.exp(digamma(act_g) - digamma(act_g.sum(axis=1))[:, None])
-        phi = beta[act_rows] * e[act_local]
-        phi /= phi.sum(axis=1, keepdims=True)
-        new_g = alpha + _segment_sum(count[act_rows][:, None] * phi, act_starts)
+    for done in range(max_iter or _MOST_PASSES):
+        pairs = count[act_rows], beta[act_rows], act_starts, act_local, alpha
+        if max_iter is None and done >= _PLAIN_PASSES:
+            act_g = _leap(act_g, *pairs)
+        new_g = _pass(act_g, *pairs)
         change = np.abs(new_g - act_g).max(axis=1) / new_g.sum(axis=1)
         act_g = new_g
         conv = change < tol

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from kwtopics.operators.inference import infer_topics
-from kwtopics.operators.variational import compat_inference
+from kwtopics.operators.special import digamma
+from kwtopics.operators.variational import compat_inference, standard_inference
 from kwtopics.sources.models import TopicModel
 from tests import reference as R
 
@@ -55,6 +56,20 @@ def test_standard_inference_matches_reference(spark, limit):
     assert got[3]["n_tokens"] == 0
 
 
+@pytest.mark.parametrize("spread", [0.01, 0.1, 0.3])
+def test_long_records_under_similar_topics_converge(spread):
+    # Made-up records whose buckets weigh almost the same in every topic, so that plain passes hardly move.
+    rng = np.random.default_rng(4)
+    lengths = np.array([3, 300, 2000, 20000])
+    doc = np.repeat(np.arange(4), lengths)
+    beta = 1e-4 * (1 + spread * rng.random((len(doc), K)))
+    topics, n, _ = standard_inference(doc, np.ones(len(doc)), beta, 4, ALPHA, K)
+    g = topics * (n + K * ALPHA)[:, None]
+    share = np.exp(digamma(g))[doc] * beta
+    after = ALPHA + np.add.reduceat(share / share.sum(axis=1, keepdims=True), np.flatnonzero(np.diff(doc, prepend=-1)))
+    assert np.abs(after - g).max(axis=1) / g.sum(axis=1) == pytest.approx([0] * 4, abs=1e-9)
+
+
 def test_compat_worked_cases():
     # K=2, alpha=5, one bucket weighing [3, 1]; token counts 0, 1, 4 and 28.
     w = np.array([[3.0, 1.0]])
