@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kwtopics.operators.asof import latest_before
 from kwtopics.operators.bursts import burst_hours
+from kwtopics.operators.cooccurrence import keyword_pairs
 from kwtopics.operators.sampling import weighted_sample
 from kwtopics.operators.spelling import spelling_variants
 from kwtopics.plans import bids, keywords
@@ -190,3 +191,16 @@ def test_sample_lines_by_slot(spark, tables):
     for slot, rows in want.items():
         assert len(got[slot]) == min(50, len(rows))
         assert len(rows) > 50 or set(got[slot].values()) == {1.0}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_are_sent_as_lists(spark):
+    lines = spark.createDataFrame([(["a", "b", "c"],)] * 6 + [(["d"],)] * 6, "keywords array<string>")
+    found = keyword_pairs(lines)
+    dealt = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning(a#" in line]
+    assert dealt and "pair" not in _plan(found)
+    assert {(r["keyword_a"], r["keyword_b"], r["lines"], r["lift"]) for r in found.collect()} == {
+        ("a", "b", 6, 2.0), ("a", "c", 6, 2.0), ("b", "c", 6, 2.0)}
