@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kwtopics.functions.text import SEPARATOR, event_time, model_tokens
 from kwtopics.operators.parse import valid_lines
+from kwtopics.session import materialize
 
 IDLE_SECONDS = 30 * 60
 
@@ -19,6 +20,7 @@ def cookie_sessions(lines: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
     out.  ``requests`` and ``wins`` count distinct request ids, ``keywords``
     lists the distinct ones in code-point order.
 
+    The lines are parsed once; all that follows reads the parsed fields.
     Only the distinct seconds of a cookie are put in order, so one cookie with
     very many lines is as much work as the time it covers; its lines then find
     their session by cookie and second, over many tasks.
@@ -27,7 +29,7 @@ def cookie_sessions(lines: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
     parsed = valid_lines(lines.select("value")).select(
         F.get(fields, 3).alias("cookie"), event_time("value").alias("time"), F.get(fields, 0).alias("request"),
         (F.get(fields, 12) == "1").alias("won"), model_tokens("field").alias("keywords"))
-    parsed = parsed.filter(~F.col("cookie").isin("", "\\N") & F.col("time").isNotNull())
+    parsed = materialize(parsed.filter(~F.col("cookie").isin("", "\\N") & F.col("time").isNotNull()), "cookie-lines")
 
     by_time = Window.partitionBy("cookie").orderBy("time")
     seconds = parsed.select("cookie", "time").distinct()

@@ -17,6 +17,7 @@ from kwtopics.operators.asof import latest_before
 from kwtopics.operators.bursts import burst_hours
 from kwtopics.operators.cooccurrence import keyword_pairs
 from kwtopics.operators.sampling import weighted_sample
+from kwtopics.operators.sessions import cookie_sessions
 from kwtopics.operators.spelling import spelling_variants
 from kwtopics.plans import bids, keywords
 from tests.test_end_to_end import BLANKS, SEP, py_field, py_lines
@@ -204,3 +205,10 @@ def test_pairs_are_sent_as_lists(spark):
     assert dealt and "pair" not in _plan(found)
     assert {(r["keyword_a"], r["keyword_b"], r["lines"], r["lift"]) for r in found.collect()} == {
         ("a", "b", 6, 2.0), ("a", "c", 6, 2.0), ("b", "c", 6, 2.0)}
+
+
+def test_sessions_parse_each_line_once(spark):
+    value = "\u0002".join(["r1", "2026-11-01 00:00:00", "", "c1", *["x"] * 8, "1", *["x"] * 5, "k1,k2", "v3"])
+    found = cookie_sessions(spark.createDataFrame([(value,)], "value string"))
+    assert "split(" not in _plan(found)
+    assert [(r["cookie"], r["requests"], r["wins"], r["keywords"]) for r in found.collect()] == [("c1", 1, 1, ["k1", "k2"])]
