@@ -174,7 +174,7 @@ def infer_topics(
 
 
 def _infer_by_join(docs, model, doc_col, terms_col, keep, mode, with_bound, schema, opts):
-    """Shuffle path for models too large to broadcast."""
+    """Shuffle path for models too large to broadcast; merge joins keep them off the driver."""
     k, alpha = model.k, float(model.alpha)
     w = model.weights.select("term_id", "weights")
     if mode == "standard":
@@ -189,11 +189,11 @@ def _infer_by_join(docs, model, doc_col, terms_col, keep, mode, with_bound, sche
         .agg(F.count(F.lit(1)).cast("double").alias("c"))
     )
     how = "inner" if mode == "standard" else "left"
-    joined = pairs.join(w, "term_id", how)
+    joined = pairs.join(w.hint("merge"), "term_id", how)
     per_doc = joined.groupBy(doc_col).agg(
         F.sort_array(F.collect_list(F.struct("term_id", "c", "weights"))).alias("_pairs")
     )
-    full = docs.select(doc_col, *keep).join(per_doc, doc_col, "left")
+    full = docs.select(doc_col, *keep).join(per_doc.hint("merge"), doc_col, "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:

@@ -36,18 +36,19 @@ def absorbed(lines: DataFrame, model: TopicModel, fade: float = FADE) -> DataFra
 
     A token adds one to its bucket, shared out over the topics as inference
     shares it under ``model``; in a bucket without weight so far it is shared
-    as its line's topics are.
+    as its line's topics are.  The weights meet the tokens by shuffle: a stream
+    goes through many models, and none of them passes through the driver.
     """
     k = model.k
     docs = scoring_lines(lines.select("value").withColumn("doc_id", F.monotonically_increasing_id()), ["doc_id"], model.num_features)
-    scored = infer_topics(docs.withColumn("tokens", F.col("term_ids")), model, keep=["tokens"])
+    scored = infer_topics(docs.withColumn("tokens", F.col("term_ids")), model, keep=["tokens"], broadcast_limit_bytes=0)
     counts = F.transform("topics", lambda t: t * (F.col("n_tokens") + k * model.alpha))
     tokens = scored.select("topics", _pull(counts).alias("pull"), F.explode("tokens").alias("term_id"))
     scale = F.array(*[F.lit(1 / t if t > 0 else 0.0) for t in topic_totals(model).tolist()])
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
     known = model.weights.select("term_id", "weights")
     drawn = F.zip_with(F.zip_with("weights", scale, lambda w, s: w * s), "pull", lambda b, p: b * p)
-    joined = tokens.join(known, "term_id", "left").select("term_id", "topics", drawn.alias("drawn"))
+    joined = tokens.join(known.hint("merge"), "term_id", "left").select("term_id", "topics", drawn.alias("drawn"))
     joined = joined.select("term_id", "topics", "drawn", total("drawn").alias("sum"))
     shares = [F.when(F.col("sum") > 0, F.get("drawn", F.lit(i)) / F.col("sum")).otherwise(F.get("topics", F.lit(i))) for i in range(k)]
     both = joined.select("term_id", *shares).union(known.select("term_id", *[fade * F.get("weights", F.lit(i)) for i in range(k)]))

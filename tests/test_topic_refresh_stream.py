@@ -6,10 +6,10 @@ import math
 
 import pytest
 
-from kwtopics.plans.common import saved_model
+from kwtopics.plans.common import incoming_log, saved_model
 from kwtopics.sources.models import published_model
 from kwtopics.streaming import jobs as J
-from kwtopics.streaming.topics import FADE, run_refresh
+from kwtopics.streaming.topics import FADE, absorbed, run_refresh
 from tests import reference as R
 from tests.test_end_to_end import BLANKS, py_field, py_lines, py_model
 from tests.test_functions import java_hash, java_split
@@ -50,3 +50,9 @@ def test_each_hour_updates_the_model_once(spark, small_dir, tmp_path):
     assert set(got) == set(want)
     for term, w in want.items():
         assert got[term] == pytest.approx(w, abs=1e-6 * max(1.0, sum(w)))
+
+
+def test_weights_stay_off_the_driver(spark, small_dir):
+    lines = incoming_log(spark, small_dir).select("value")
+    plan = absorbed(lines, saved_model(spark, small_dir, 3))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
