@@ -7,11 +7,16 @@ topic flag.  The regression minimises the mean log loss plus
 Some fields, such as the creative, take new values for as long as the logs
 grow, so the number of features has no bound.  Their weights do: at the
 minimum, a value on ``m`` of ``n`` lines weighs at most ``m / (n * PENALTY)``.
-Values whose weight may exceed ``NEGLIGIBLE`` go to Spark's solver; there are
+Values whose weight may exceed ``NEGLIGIBLE`` are solved for; there are
 at most ``len(BID_FIELDS) / (PENALTY * NEGLIGIBLE)`` of them at any input
 size.  All others get their weight from the minimum condition in one more
 pass: the sum of their lines' residuals over ``n * PENALTY``.
 
+The solver keeps the weights on the driver and sums losses and slopes over the
+lines in one job a step.  Weights are scaled by the curvature that follows from
+how often a value occurs, without which rare values would take hundreds of
+steps.  Regressions of the same lines on different flags share each job.
+
 A model is a table ``weights`` of ``(field, value, weight)``, partitioned by
 field.  The fields ``intercept`` and ``topic`` hold the intercept and, by
 number, the weights of the topic flags.
@@ -19,18 +24,18 @@ number, the weights of the topic flags.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kwtopics.functions.text import SEPARATOR
 from kwtopics.operators.ids import assign_dense_ids
-from kwtopics.session import materialize, new_run_dir
+from kwtopics.session import discard, materialize, new_run_dir
 
 #: Bid fields of a log line that the regression learns from, with their place in the line.
 BID_FIELDS = {
@@ -40,6 +45,8 @@ BID_FIELDS = {
 WIN_FIELD = 12
 PENALTY = 0.01
 NEGLIGIBLE = 2e-4
+_BLOCK = 1 << 17  # lines that the solver handles at once
+_CLOSE = 1e-7  # slope, in scaled weights, at which it stops
 
 
 @dataclass(frozen=True)
@@ -80,65 +87,203 @@ def _write_by_field(rows: DataFrame, path: str) -> None:
         rows.filter("false").drop("field").coalesce(1).write.parquet(f"{path}/field={name}")
 
 
-def _flag_places(flags: str) -> Column:
-    """Places of the flags that are set."""
-    return F.filter(F.transform(flags, lambda f, i: F.when(f == 1, i.cast("int"))), lambda i: i.isNotNull())
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Lines (``won``, ``places`` and ``flags``, arrays of one length each) as blocks of numbers, field by field."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def block() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            columns = []
+            for name, kind in (("won", np.uint8), ("places", np.int32), ("flags", np.uint8)):
+                column = table.column(name)
+                values = (column if name == "won" else pc.list_flatten(column)).to_numpy().astype(kind)
+                columns.append(pa.array([values.reshape(table.num_rows, -1).T.tobytes()], pa.binary()))
+            return pa.record_batch(columns, ["won", "places", "flags"])
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                size += batch.num_rows
+            if size >= _BLOCK:
+                yield block()
+                held, size = [], 0
+        if held:
+            yield block()
+
+    return lines.select("won", "places", "flags").mapInArrow(run, "won binary, places binary, flags binary")
+
+
+def _logits(places: np.ndarray, flags: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """Log-odds of each line (places and flags field by field) under each regression; ``weights`` as in :func:`_losses`."""
+    logit = flags.T @ weights[size + 1 : -1] + weights[-1]
+    for place in places:
+        logit += weights[place]
+    return logit
 
-def fit_win_model(lines: DataFrame, topics: int, path: str, flags: str = "flags", penalty: float = PENALTY,
-                  negligible: float = NEGLIGIBLE) -> WinModel:
-    """Fit on ``lines`` (``won``, the bid fields and ``flags``, an array of ``topics`` 0/1 values) and save at ``path``.
 
+def _losses(rows: Iterator[Row], weights: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Sum of the log losses of each regression, and below it their slopes by weight.
+
+    ``weights`` has a column for each regression and a row for each of ``size``
+    values, for lines' other values, for each flag and for the intercept.
+    """
+    total = np.zeros((len(weights) + 1, weights.shape[1]))
+    for row in rows:
+        won = np.frombuffer(row["won"], np.uint8)
+        places = np.frombuffer(row["places"], np.int32).reshape(-1, len(won))
+        flags = np.frombuffer(row["flags"], np.uint8).reshape(-1, len(won)).astype(float)
+        logit = _logits(places, flags, weights, size)
+        total[0] += (np.logaddexp(0, logit) - won[:, None] * logit).sum(axis=0)
+        left = 1 / (1 + np.exp(-logit)) - won[:, None]
+        for fit, r in enumerate(np.ascontiguousarray(left.T)):
+            for place in places:
+                total[1 : size + 2, fit] += np.bincount(place, r, size + 1)
+        total[size + 2 : -1] += flags @ left
+        total[-1] += left.sum(axis=0)
+    yield total
+
+
+def minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, close: float = _CLOSE,
+             most: int = 1000, memory: int = 6) -> np.ndarray:
+    """Minimum of a smooth convex function by the limited-memory BFGS method; ``evaluate`` gives value and slope."""
+    value, slope = evaluate(x)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(most):
+        if np.linalg.norm(slope) <= close:
+            break
+        step, shares = -slope, []
+        for moved, turned in reversed(past):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        if past:
+            step *= past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1])
+        for moved, turned in past:
+            step = step + (shares.pop() - turned @ step / (moved @ turned)) * moved
+        length = 1.0
+        while True:
+            new_value, new_slope = evaluate(x + length * step)
+            # Near the minimum, values differ by less than their rounding.
+            if new_value <= value + 1e-4 * length * (slope @ step) + 1e-13 * abs(value):
+                break
+            length /= 2
+            if length < 1e-10:
+                return x
+        if length * (step @ (new_slope - slope)) > 0:
+            past = [*past, (length * step, new_slope - slope)][-memory:]
+        x, value, slope = x + length * step, new_value, new_slope
+    return x
+
+
+def _solve(blocks: DataFrame, n: int, wins: int, shares: np.ndarray, used: np.ndarray, size: int, penalty: float) -> np.ndarray:
+    """Weights of each regression, by column, in the order of :func:`_losses`.
+
+    ``shares`` are the parts of all lines that have each value or flag;
+    ``used`` tells which of them each regression may weigh.
+    """
+    if wins in (0, n):
+        return np.vstack([np.zeros(used.shape), np.full(used.shape[1], np.inf if wins else -np.inf)])
+    context, rows = blocks.sparkSession.sparkContext, blocks.rdd
+    spread = wins / n * (1 - wins / n)
+    scale = np.sqrt(spread * shares * (1 - shares) + penalty)[:, None]
+
+    def weights(x: np.ndarray) -> np.ndarray:
+        x = x.reshape(-1, used.shape[1])
+        own = x[:-1] / scale
+        return np.vstack([own, x[-1] / np.sqrt(spread) - shares @ own])  # the solver's intercept is that of the mean line
+
+    def evaluate(x: np.ndarray) -> tuple[float, np.ndarray]:
+        w = weights(x)
+        sent = context.broadcast(w)
+        total = rows.mapPartitions(lambda part: _losses(part, sent.value, size)).treeReduce(np.add) / n
+        sent.destroy()
+        slope = (total[1:-1] - shares[:, None] * total[-1] + penalty * w[:-1]) / scale * used
+        return float(total[0].sum() + penalty / 2 * np.square(w[:-1]).sum()), np.vstack([slope, total[-1] / np.sqrt(spread)]).ravel()
+
+    start = np.zeros((len(shares) + 1, used.shape[1]))
+    start[-1] = np.log(wins / (n - wins)) * np.sqrt(spread)
+    return weights(minimise(evaluate, start.ravel()))
+
+
+def _rare_sums(lines: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
+    """For each ``field`` and ``value`` outside the solver, the sum of its lines' residuals under each regression, ``r0`` and so on."""
+    sent = lines.sparkSession.sparkContext.broadcast(weights)
+    left = [f"r{fit}" for fit in range(weights.shape[1])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                places, flags = (pc.list_flatten(batch.column(name)).to_numpy().reshape(batch.num_rows, -1).T for name in ("places", "flags"))
+                with np.errstate(over="ignore"):
+                    odds = 1 / (1 + np.exp(-_logits(places, flags.astype(float), sent.value, size)))
+                found = batch.column("won").to_numpy()[:, None] - odds
+                yield pa.record_batch([batch.column("rare"), *[pa.array(r) for r in np.ascontiguousarray(found.T)]], ["rare", *left])
+
+    named = [F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), F.get("places", F.lit(i)).alias("place")) for i, f in enumerate(BID_FIELDS)]
+    rare = F.filter(F.array(*named), lambda p: p["place"] == size).alias("rare")
+    kind = "array<struct<field:string,value:string,place:int>>"
+    judged = lines.select("won", "places", "flags", rare).filter(F.size("rare") > 0).mapInArrow(run, f"rare {kind}, {', '.join(f'{r} double' for r in left)}")
+    return judged.select(F.explode("rare").alias("p"), *left).groupBy("p.field", "p.value").agg(*[F.sum(r).alias(r) for r in left])
+
+
+def fit_win_models(lines: DataFrame, fits: Sequence[tuple[int, str, str]], penalty: float = PENALTY,
+                   negligible: float = NEGLIGIBLE) -> list[WinModel]:
+    """Fit regressions on ``lines`` (``won``, the bid fields and columns of flags) and save them.
+
+    Each of ``fits`` names the number of its flags (0 for none), the folder to
+    save the model in, and the column of flags, an array of 0/1 values.
     Lines with an unknown ``won`` are left out; without any other line there
     is nothing to fit and an error is raised.
     """
     spark = lines.sparkSession
-    columns = ["won", *BID_FIELDS, *([flags] if topics else [])]
+    columns = list(dict.fromkeys(["won", *BID_FIELDS, *[flags for topics, _, flags in fits if topics]]))
     lines = materialize(lines.filter("won is not null").select(*columns), "win-lines")
-    n = lines.count()
+    flags = [F.coalesce(F.get(column, F.lit(i)) == 1, F.lit(False)).cast("int") for topics, _, column in fits for i in range(topics)]
+    n, wins, *flagged = lines.agg(F.count("*"), F.sum("won"), *[F.sum(flag) for flag in flags]).first()
     if not n:
         raise ValueError("no line says whether its bid won")
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in BID_FIELDS]))
     values = lines.select(pairs.alias("p")).select("p.*").groupBy("field", "value").agg(F.count("*").alias("lines"))
     values = materialize(values, "win-values")
     heavy = F.col("lines") > negligible * penalty * n
-    places = assign_dense_ids(values.filter(heavy).select("field", "value"), ("field", "value"), "place")
-    places = materialize(places, "win-places")
-    size = topics + places.count()
+    places = materialize(assign_dense_ids(values.filter(heavy), ("field", "value"), "place"), "win-places")
+    counts = places.select("place", "lines").toArrow()  # as many numbers as the solver has weights
+    size = counts.num_rows
+    shares = np.zeros(size + 1 + len(flags))
+    shares[counts.column("place").to_numpy()] = counts.column("lines").to_numpy() / n
+    shares[size + 1 :] = np.array(flagged, float) / n
+    owner = np.repeat(np.arange(len(fits)), [topics for topics, _, _ in fits])
+    used = np.vstack([np.ones((size, len(fits)), bool), np.zeros((1, len(fits)), bool), owner[:, None] == np.arange(len(fits))])
     run = new_run_dir(spark, "win-fit")
-    _write_by_field(places.withColumn("place", (F.col("place") + topics).cast("double")), f"{run}/places")
-
-    # Bid fields are named, and so numbered, in alphabetical order: the places ascend as sparse vectors require.
-    found = F.transform(F.array_compact("places"), lambda p: p.cast("int"))
-    indices = F.concat(_flag_places(flags), found) if topics else found
-    vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), indices.alias("indices"),
-        F.transform(indices, lambda _: F.lit(1.0)).alias("values"))
-    _look_up(lines, f"{run}/places", "place", "places").select(
-        F.col("won").cast("double").alias("label"), vector.alias("features")).write.parquet(f"{run}/vectors")
-    schema = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
-    solver = LogisticRegression(regParam=penalty, elasticNetParam=0.0, standardization=False, tol=1e-8, maxIter=1000)
-    fitted = solver.fit(spark.read.schema(schema).parquet(f"{run}/vectors"))
-
-    weights = fitted.coefficients.toArray()
-    table = pa.table({"place": pa.array(range(topics, size), pa.int64()), "weight": weights[topics:]})
-    solved = places.withColumn("place", F.col("place") + topics).join(spark.createDataFrame(table), "place")
-    own = [("intercept", "", float(fitted.intercept)), *[("topic", str(i), float(weights[i])) for i in range(topics)]]
-    scalars = spark.createDataFrame(own, "field string, value string, weight double")
-    solved = solved.select("field", "value", "weight").union(scalars)
-    rare = values.filter(~heavy)
-    if not rare.limit(1).count():
-        _write_by_field(solved, path)
-        return load_win_model(spark, path)
-
-    _write_by_field(solved, f"{run}/solved")
-    left = win_probability(lines, load_win_model(spark, f"{run}/solved"), flags)
-    left = left.withColumn("r", F.col("won") - F.col("probability"))
-    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), "r") for f in BID_FIELDS]))
-    sums = left.select(pairs.alias("p")).select("p.*").groupBy("field", "value").agg(F.sum("r").alias("r"))
-    rest = rare.join(sums, ["field", "value"]).select("field", "value", (F.col("r") / (n * penalty)).alias("weight"))
-    _write_by_field(spark.read.parquet(f"{run}/solved").select("field", "value", "weight").union(rest), path)
-    return load_win_model(spark, path)
+    _write_by_field(places.select("field", "value", F.col("place").cast("double")), f"{run}/places")
+    found = _look_up(lines, f"{run}/places", "place", "places").select(
+        "won", *BID_FIELDS, F.transform("places", lambda p: F.coalesce(p, F.lit(size)).cast("int")).alias("places"),
+        F.array(*flags).cast("array<int>").alias("flags"))
+    found = materialize(found, "win-features")
+    blocks = materialize(_blocks(found), "win-blocks")
+    weights = _solve(blocks, n, wins, shares, used, size, penalty)
+    discard(blocks)
+
+    rare = materialize(_rare_sums(found, weights, size), "win-rare")
+    models = []
+    for fit, (_, path, _) in enumerate(fits):
+        table = pa.table({"place": pa.array(range(size), pa.int64()), "weight": weights[:size, fit]})
+        solved = places.join(spark.createDataFrame(table), "place").select("field", "value", "weight")
+        own = [("intercept", "", float(weights[-1, fit]))]
+        own += [("topic", str(i), float(w)) for i, w in enumerate(weights[size + 1 : -1, fit][owner == fit])]
+        solved = solved.union(spark.createDataFrame(own, "field string, value string, weight double"))
+        rest = rare.filter("value is not null").select("field", "value", (F.col(f"r{fit}") / (n * penalty)).alias("weight"))
+        _write_by_field(solved.union(rest), path)
+        models.append(load_win_model(spark, path))
+    discard(lines, values, places, found, rare)
+    return models
+
+
+def fit_win_model(lines: DataFrame, topics: int, path: str, flags: str = "flags", penalty: float = PENALTY,
+                  negligible: float = NEGLIGIBLE) -> WinModel:
+    """Fit one regression on ``lines`` with ``topics`` flags and save it at ``path``; see :func:`fit_win_models`."""
+    return fit_win_models(lines, [(topics, path, flags)], penalty, negligible)[0]
 
 
 def load_win_model(spark: SparkSession, path: str) -> WinModel:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtopics.operators import encode as E
-from kwtopics.operators.win_model import bid_columns, fit_win_model, judge_predictions, load_win_model, win_probability
+from kwtopics.operators.win_model import bid_columns, fit_win_model, fit_win_models, judge_predictions, load_win_model, win_probability
 from kwtopics.plans.common import incoming_log, saved_model, table, training_log
 from kwtopics.plans.scoring import score_lines
 from kwtopics.session import materialize, new_run_dir
@@ -42,10 +42,9 @@ def rank_models_by_win_prediction(spark: SparkSession, root: str) -> DataFrame:
     saved = [saved_model(spark, root, r["model_id"]) for r in table(spark, root, "topic_model").select("model_id").collect()]
     known, new = _flagged(training_log(spark, root), saved), _flagged(incoming_log(spark, root), saved)
     run = new_run_dir(spark, "rank-models")
-    fits = [(None, 0, "flags"), *[(m.model_id, m.k, f"flags_{m.model_id}") for m in saved]]
+    fits = {None: (0, f"{run}/plain", "flags")} | {m.model_id: (m.k, f"{run}/model-{m.model_id}", f"flags_{m.model_id}") for m in saved}
     scored = None
-    for model_id, k, flags in fits:
-        fitted = fit_win_model(known, k, f"{run}/model-{model_id}", flags)
+    for (model_id, (_, _, flags)), fitted in zip(fits.items(), fit_win_models(known, list(fits.values())), strict=True):
         found = win_probability(new, fitted, flags).select(F.lit(model_id or 0).cast("bigint").alias("fit"), "won", "probability")
         scored = found if scored is None else scored.union(found)
     judged = materialize(judge_predictions(scored, "fit"), "judged-models")

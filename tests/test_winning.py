@@ -121,3 +121,22 @@ def test_models_are_ranked_against_the_bid_fields_alone(spark, small_dir):
     assert (third["lines"], third["wins"]) == (want["lines"], want["wins"])
     assert third["log_loss"] == pytest.approx(want["log_loss"], abs=1e-4)
     assert third["auc"] == pytest.approx(want["auc"], abs=1e-3)
+
+
+def test_regressions_share_a_few_passes(spark, tmp_path, monkeypatch):
+    """Values on half of all lines to a single one: all regressions are solved together in a few dozen passes."""
+    rng = np.random.default_rng(3)
+    # Made-up lines; each field takes value i with a probability that halves with i.
+    rows = [(int(rng.random() < 0.3), *[str(v) for v in rng.geometric(0.5, 10)], [int(v) for v in rng.random(3) < 0.3]) for _ in range(3000)]
+    lines = spark.createDataFrame(rows, f"won int, {', '.join(f'{n} string' for n in W.BID_FIELDS)}, flags array<int>")
+    passes, plain = [], W.minimise
+    monkeypatch.setattr(W, "minimise", lambda evaluate, x: plain(lambda at: (passes.append(1), evaluate(at))[1], x))
+    fits = W.fit_win_models(lines, [(0, str(tmp_path / "plain"), "flags"), (3, str(tmp_path / "flags"), "flags")])
+    assert 0 < len(passes) < 50
+    for fitted, topics in zip(fits, (0, 3), strict=True):
+        features = [[*zip(W.BID_FIELDS, r[1:-1], strict=True), *[("topic", str(i)) for i in range(topics) if r[-1][i]]] for r in rows]
+        known = {f: i for i, f in enumerate(sorted({f for r in features for f in r}))}
+        w = newton(one_hot(features, known), np.array([r[0] for r in rows]), W.PENALTY)
+        got = {(r["field"], r["value"]): r["weight"] for r in spark.read.parquet(fitted.path).collect()}
+        assert got.pop(("intercept", "")) == pytest.approx(w[-1], abs=1e-4)
+        assert got == {f: pytest.approx(w[i], abs=1e-5) for f, i in known.items()}
